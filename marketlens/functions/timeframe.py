@@ -48,6 +48,16 @@ def latest(df: DataFrame, column: str) -> Column:
     return df.select(F.max(column)).scalar()
 
 
+def latest_value(df: DataFrame, column: str) -> str | None:
+    """The largest value of a timestamp column, fetched once as UTC text.
+
+    Use it where a job must pin one instant for several writes; the text
+    form does not depend on the driver machine's time zone.
+    """
+    row = df.agg(F.date_format(F.max(column), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("v")).first()
+    return None if row is None else row["v"]
+
+
 def on_or_after(ts: Column, bound: Column) -> Column:
     """Inclusive lower bound with no upper bound."""
     return ts >= bound
