@@ -35,12 +35,12 @@ def _norm(value):
         return value.replace(tzinfo=None)
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
+    if hasattr(value, "asDict"):
+        return _norm(value.asDict())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
     return value
 
 
