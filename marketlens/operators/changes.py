@@ -335,29 +335,51 @@ def current_transactions(state: DataFrame) -> DataFrame:
     )
 
 
+# Topics whose current rows the running totals count, with their keys.
+STATE_KEYS = {"transaction": "transaction_id", "customer": "customer_id", "product": "product_id"}
+
+
 def running_totals(changes: DataFrame, as_of: Instant) -> DataFrame:
     """Cumulative store totals: current transactions, merchants and products,
     changes seen (each transport position once), revenue, and today's
-    transactions and revenue (today = ``as_of``'s UTC date)."""
-    tx = current_transactions(current_state(changes, "transaction", "transaction_id"))
-    today = F.to_date("transaction_date") == day(as_of)
-    tx_totals = tx.agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.coalesce(F.sum("total_amount"), F.lit(0)).cast(TOTAL).alias("revenue_total"),
+    transactions and revenue (today = ``as_of``'s UTC date).
+
+    One pass: positions are de-duplicated once (the exchange is shared by
+    both uses), the last change per (topic, key) is one ``max_by``
+    aggregate over all three tables, and the totals are conditional counts
+    and sums over those last changes.
+    """
+    positions = changes.dropDuplicates(list(TRANSPORT_KEY))
+    key = None
+    for topic, name in STATE_KEYS.items():
+        value = F.coalesce(field("after", name), field("before", name))
+        key = F.when(F.col("topic") == topic, value) if key is None else key.when(F.col("topic") == topic, value)
+    keyed = positions.filter(F.col("topic").isin(*STATE_KEYS)).withColumn("_key", key.try_cast("bigint")).filter(
+        F.col("_key").isNotNull()
+    )
+    last = keyed.groupBy("topic", "_key").agg(
+        F.max_by(
+            F.struct("op", field("after", "total_amount").alias("amount"),
+                     field("after", "transaction_date", "bigint").alias("date")),
+            F.struct("partition", "offset"),
+        ).alias("_w")
+    ).filter(F.col("_w.op") != "d")
+    is_tx = F.col("topic") == "transaction"
+    amount = decode_wire_decimal(F.col("_w.amount"))
+    today = is_tx & (F.to_date(micros_to_timestamp(F.col("_w.date"))) == day(as_of))
+    state_totals = last.agg(
+        F.count_if(is_tx).alias("total_transactions"),
+        F.count_if(F.col("topic") == "customer").alias("total_customers"),
+        F.count_if(F.col("topic") == "product").alias("total_products"),
+        F.coalesce(F.sum(F.when(is_tx, amount)), F.lit(0)).cast(TOTAL).alias("revenue_total"),
         F.count_if(today).alias("transactions_today"),
-        F.coalesce(F.sum(F.when(today, F.col("total_amount"))), F.lit(0)).cast(TOTAL).alias("revenue_today"),
+        F.coalesce(F.sum(F.when(today, amount)), F.lit(0)).cast(TOTAL).alias("revenue_today"),
     )
-    customers = live_rows(current_state(changes, "customer", "customer_id")).agg(
-        F.count(F.lit(1)).alias("total_customers"))
-    products = live_rows(current_state(changes, "product", "product_id")).agg(
-        F.count(F.lit(1)).alias("total_products"))
-    events = changes.select(*TRANSPORT_KEY).distinct().agg(F.count(F.lit(1)).alias("total_events"))
+    events = positions.agg(F.count(F.lit(1)).alias("total_events"))
     columns = (
         "total_transactions", "total_customers", "total_products", "total_events",
         "revenue_total", "transactions_today", "revenue_today",
     )
-    # Four one-row aggregates stacked and folded into one row.
-    stacked = tx_totals.unionByName(customers, allowMissingColumns=True).unionByName(
-        products, allowMissingColumns=True
-    ).unionByName(events, allowMissingColumns=True)
+    # Two one-row aggregates stacked and folded into one row.
+    stacked = state_totals.unionByName(events, allowMissingColumns=True)
     return stacked.agg(*[F.max(c).alias(c) for c in columns])

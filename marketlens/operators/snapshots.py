@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from marketlens.functions.money import TOTAL
 from marketlens.functions.timeframe import Instant, instant
+from marketlens.sources.sinks import write_partitioned
 
 SNAPSHOT = T.StructType([
     T.StructField("job", T.StringType()),
@@ -94,13 +95,8 @@ def list_snapshot(metrics: DataFrame, key: str, values: Sequence[str], job: str,
 def publish_metrics(rows: DataFrame, target: str) -> None:
     """Write snapshot rows as their (job, batch_id) partitions, replacing any
     earlier write of the same batch and leaving every other batch alone."""
-    (
-        rows.select(*[f.name for f in SNAPSHOT.fields])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("job", "batch_id")
-        .parquet(target)
-    )
+    write_partitioned(rows.select(*[f.name for f in SNAPSHOT.fields]), target, ["job", "batch_id"],
+                      replace_partitions=True)
 
 
 def read_snapshots(spark, target: str) -> DataFrame:

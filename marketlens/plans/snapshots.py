@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.timeframe import latest_value
+from marketlens.operators import changes as cdc
 from marketlens.operators import events as ev
 from marketlens.operators import snapshots as snap
 from marketlens.session import ensure_utc, new_run_dir
@@ -30,16 +31,23 @@ def publish_all(spark: SparkSession, root: str, target: str) -> str:
     cdc_at = latest_value(feed, "timestamp")
     events_at = latest_value(messages, "timestamp")
     if cdc_at is not None:
-        snap.publish_metrics(change_metric_snapshots(feed, product, 0, cdc_at), target)
+        changes = cdc.parse_changes(feed).persist()
+        try:
+            snap.publish_metrics(change_metric_snapshots(changes, product, 0, cdc_at), target)
+        finally:
+            changes.unpersist()
     if events_at is not None:
-        events = ev.parse_events(messages)
-        rows = window_metric_snapshots(
-            0, events_at,
-            transactions=ev.windowed_transactions(events),
-            behaviour=ev.windowed_behavior(events),
-            categories=ev.windowed_categories(events),
-        )
-        snap.publish_metrics(rows, target)
+        events = ev.distinct_messages(ev.parse_events(messages)).persist()
+        try:
+            rows = window_metric_snapshots(
+                0, events_at,
+                transactions=ev.windowed_transactions(events, dedupe=False),
+                behaviour=ev.windowed_behavior(events, dedupe=False),
+                categories=ev.windowed_categories(events, dedupe=False),
+            )
+            snap.publish_metrics(rows, target)
+        finally:
+            events.unpersist()
     return max(x for x in (cdc_at, events_at, "0001-01-01 00:00:00") if x is not None)
 
 

@@ -20,6 +20,7 @@ from marketlens.operators import inventory as inv
 from marketlens.operators import sales as ops
 from marketlens.session import ensure_utc, new_run_dir
 from marketlens.sources.schemas import REALTIME_EVENT
+from marketlens.sources.sinks import write_partitioned
 from marketlens.sources.tables import read_table
 
 KPIS_SUMMARY = T.StructType([
@@ -60,7 +61,7 @@ def _columns_in_order(schema: T.StructType, partition: str | None) -> list[str]:
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition: str | None = None) -> str:
     """Create an empty Parquet table at ``path`` unless one is there already."""
     try:
-        spark.read.schema(schema).parquet(path).limit(0).collect()
+        spark.read.schema(schema).parquet(path)
         return path
     except AnalysisException:
         pass
@@ -78,12 +79,7 @@ def read_warehouse(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def _replace_partitions(df: DataFrame, path: str, partition: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
+    write_partitioned(df, path, [partition], replace_partitions=True)
 
 
 def load_daily_kpis(orders: DataFrame, target: str, as_of: Instant, grain: str = "order") -> DataFrame:
@@ -135,9 +131,7 @@ def load_inventory_status(stock: DataFrame, target: str, low_factor: float = 1.5
 
 def write_event_log_version(log: DataFrame, target: str) -> str:
     """Lay out event-log rows as a table partitioned by UTC event date."""
-    log.withColumn("event_date", F.to_date("timestamp")).write.mode("errorifexists").partitionBy(
-        "event_date"
-    ).parquet(target)
+    write_partitioned(log.withColumn("event_date", F.to_date("timestamp")), target, ["event_date"], "errorifexists")
     return target
 
 
@@ -158,7 +152,7 @@ def apply_retention(spark: SparkSession, source: str, target: str, as_of: Instan
         raise ValueError("days must be positive")
     cutoff = F.date_sub(day(as_of), days)
     kept = read_event_log(spark, source).filter(F.col("event_date") >= cutoff)
-    kept.write.mode("errorifexists").partitionBy("event_date").parquet(target)
+    write_partitioned(kept, target, ["event_date"], "errorifexists")
     return read_event_log(spark, target).select(*log_ops.LOG_COLUMNS)
 
 

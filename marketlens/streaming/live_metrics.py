@@ -26,11 +26,11 @@ TRANSACTION_VALUES = (
 )
 
 
-def change_metric_snapshots(raw: DataFrame, product: DataFrame, batch_id: int, written_at: Instant) -> DataFrame:
-    """Snapshot rows for one batch of change messages: the transaction
-    figures with the payment-method histogram, the category list, and one
-    row per behaviour event type. Empty parts give no rows."""
-    changes = cdc.parse_changes(raw)
+def change_metric_snapshots(changes: DataFrame, product: DataFrame, batch_id: int, written_at: Instant) -> DataFrame:
+    """Snapshot rows for one batch of parsed change messages (``parse_changes``
+    output): the transaction figures with the payment-method histogram, the
+    category list, and one row per behaviour event type. Empty parts give no
+    rows. The three parts read ``changes`` three times, so callers persist it."""
     typed = cdc.typed_transactions(changes)
     methods = cdc.payment_method_counts(typed).agg(
         F.map_from_entries(F.sort_array(F.collect_list(F.struct("payment_method", "changes")))).alias(
@@ -92,16 +92,16 @@ def window_metric_snapshots(batch_id: int, written_at: Instant, transactions: Da
 def run_change_metrics(stream: DataFrame, product: DataFrame, target: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Per micro-batch of change messages, publish transaction, category and
-    behaviour snapshots. The batch is parsed once and kept in memory for the
-    three aggregates, then released."""
+    behaviour snapshots. The batch is parsed once and the parsed rows are
+    kept in memory for the three aggregates, then released."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        changes = cdc.parse_changes(batch).persist()
         try:
-            rows = change_metric_snapshots(batch, product, batch_id, F.current_timestamp())
+            rows = change_metric_snapshots(changes, product, batch_id, F.current_timestamp())
             snap.publish_metrics(rows, target)
         finally:
-            batch.unpersist()
+            changes.unpersist()
 
     writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "15 seconds"})).start()
