@@ -12,11 +12,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Instant = Column | str | dt.datetime | dt.date
+Instant = Column | str | dt.datetime | dt.date | None
 
 
 def instant(value: Instant) -> Column:
-    """A timestamp Column for an instant given in any accepted form."""
+    """A timestamp Column for an instant given in any accepted form (NULL for
+    ``None``, the clock of an empty table)."""
+    if value is None:
+        return F.lit(None).cast("timestamp")
     if isinstance(value, Column):
         return value.cast("timestamp")
     if isinstance(value, dt.datetime):
@@ -44,15 +47,20 @@ def days_before(value: Instant, days: int) -> Column:
 
 
 def latest(df: DataFrame, column: str) -> Column:
-    """The largest value of ``column`` as a scalar subquery, evaluated lazily."""
+    """The largest value of ``column`` as a scalar subquery, evaluated lazily
+    inside the plan that uses it."""
     return df.select(F.max(column)).scalar()
 
 
 def latest_value(df: DataFrame, column: str) -> str | None:
     """The largest value of a timestamp column, fetched once as UTC text.
 
-    Use it where a job must pin one instant for several writes; the text
-    form does not depend on the driver machine's time zone.
+    Reports use it to fix their clock before planning: a literal bound is
+    constant-folded and pushed into the Parquet scan (row groups outside the
+    period are skipped), which a bound computed inside the plan is not. With
+    ``spark.sql.parquet.aggregatePushdown`` on, the maximum itself is read
+    from file footers. The text form does not depend on the driver machine's
+    time zone. ``None`` for an empty table.
     """
     row = df.agg(F.date_format(F.max(column), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("v")).first()
     return None if row is None else row["v"]

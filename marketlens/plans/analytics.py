@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.functions.timeframe import latest
+from marketlens.functions.timeframe import latest_value
 from marketlens.operators import analytics as ops
 from marketlens.session import ensure_utc
 from marketlens.sources.tables import read_table
@@ -92,7 +92,7 @@ WHERE orders >= 20 AND failure_rate > 0.2
 def rule_based_segments(spark: SparkSession, root: str) -> DataFrame:
     """Merchants in the high_value, new and dormant segments as of the newest order."""
     merchant, purchase = _store(spark, root, "merchant", "purchase")
-    return ops.rule_based_segments(merchant, purchase, latest(purchase, "transaction_date"))
+    return ops.rule_based_segments(merchant, purchase, latest_value(purchase, "transaction_date"))
 
 
 RULE_BASED_SEGMENTS_SQL = f"""
@@ -141,7 +141,7 @@ SELECT * FROM z WHERE abs(orders_zscore) > 3.0 OR abs(revenue_zscore) > 3.0
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Seven-day unit forecast per product from the 28 days up to the newest order."""
     purchase, detail = _store(spark, root, "purchase", "purchase_detail")
-    return ops.demand_forecast(purchase, detail, latest(purchase, "transaction_date"))
+    return ops.demand_forecast(purchase, detail, latest_value(purchase, "transaction_date"))
 
 
 DEMAND_FORECAST_SQL = f"""

@@ -6,10 +6,10 @@ report states what it returns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.money import mean_sql
-from marketlens.functions.timeframe import latest, latest_value
+from marketlens.functions.timeframe import latest_value
 from marketlens.operators import eventlog as ops
 from marketlens.session import ensure_utc, new_run_dir
 from marketlens.sources.tables import read_table
@@ -25,9 +25,9 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, LOG)
 
 
-def log_clock(log: DataFrame) -> Column:
-    """Default ``as_of``: the newest event time in the log."""
-    return latest(log, "timestamp")
+def log_clock(log: DataFrame) -> str | None:
+    """Default ``as_of``: the newest event time in the log (UTC text)."""
+    return latest_value(log, "timestamp")
 
 
 def event_type_stats(spark: SparkSession, root: str) -> DataFrame:

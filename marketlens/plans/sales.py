@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.money import mean_sql
-from marketlens.functions.timeframe import latest
+from marketlens.functions.timeframe import day, latest_value
 from marketlens.operators import customers as cust
 from marketlens.operators import inventory as inv
 from marketlens.operators import sales as ops
@@ -32,14 +32,14 @@ def _store(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
 
-def order_clock(purchase: DataFrame) -> Column:
-    """Default ``as_of``: the newest order time in the data."""
-    return latest(purchase, "transaction_date")
+def order_clock(purchase: DataFrame) -> str | None:
+    """Default ``as_of``: the newest order time in the data (UTC text)."""
+    return latest_value(purchase, "transaction_date")
 
 
 def order_range(purchase: DataFrame) -> tuple[Column, Column]:
     """Default date range: the 31 UTC dates ending on the newest order's date."""
-    end = F.to_date(order_clock(purchase))
+    end = day(order_clock(purchase))
     return F.date_sub(end, RANGE_DAYS), end
 
 
@@ -381,7 +381,7 @@ def stock_turnover(spark: SparkSession, root: str) -> DataFrame:
     """Outbound units against units on hand per product, over the 31 days
     ending on the newest movement's date."""
     movement, stock = _store(spark, root, "inventory_movement", "stock")
-    end = F.to_date(latest(movement, "movement_date"))
+    end = day(latest_value(movement, "movement_date"))
     return inv.stock_turnover(movement, stock, F.date_sub(end, RANGE_DAYS), end)
 
 
