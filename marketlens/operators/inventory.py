@@ -77,3 +77,14 @@ def stock_turnover(movement: DataFrame, stock: DataFrame, start: Instant, end: I
         F.when(F.col("on_hand") != 0, F.coalesce(F.col("_out"), F.lit(0)) / F.col("on_hand"))
         .cast("double").alias("turnover"),
     )
+
+
+def stock_by_warehouse(classified: DataFrame) -> DataFrame:
+    """Per warehouse location as stored (NULL its own group): stock rows,
+    distinct products, units on hand and critical rows."""
+    return classified.groupBy("warehouse_location").agg(
+        F.count(F.lit(1)).alias("stock_rows"),
+        F.countDistinct("product_id").alias("products"),
+        F.sum("available_quantity").cast("bigint").alias("units_on_hand"),
+        F.count_if(F.col("stock_status") == CRITICAL).alias("critical_rows"),
+    )

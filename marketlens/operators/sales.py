@@ -227,3 +227,24 @@ def recent_sales(lines: DataFrame, k: int = 20) -> DataFrame:
         lines, order, k,
         ["transaction_date", "transaction_id", "business_name", "product_name", "total_amount", "payment_method"],
     )
+
+
+def sales_overview_line_grain(lines: DataFrame) -> DataFrame:
+    """The dashboard's own arithmetic over completed lines: every joined
+    line carries its order's total, so revenue and the mean count an order
+    once per line and the transaction count is a line count. Kept beside the
+    order-grain overview because it is the number the dashboard showed."""
+    return lines.agg(
+        half_up(F.coalesce(F.sum("total_amount"), F.lit(0))).alias("total_revenue"),
+        F.count(F.lit(1)).alias("total_transactions"),
+        mean_of(F.col("total_amount")).alias("avg_order_value"),
+    )
+
+
+def daily_sales_line_grain(lines: DataFrame) -> DataFrame:
+    """Per UTC date, the sum of order totals over joined lines (an order
+    counts once per line) and the line count."""
+    return lines.groupBy(F.to_date("transaction_date").alias("sale_date")).agg(
+        F.sum("total_amount").cast(TOTAL).alias("revenue"),
+        F.count(F.lit(1)).alias("lines"),
+    )

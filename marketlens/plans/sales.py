@@ -422,3 +422,42 @@ TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
     )
 )
 
+
+
+# ------------------------------------------------------------- added reports
+
+def sales_overview_line_grain(spark: SparkSession, root: str) -> DataFrame:
+    """The completed-sales overview with the dashboard's line-grain arithmetic."""
+    return ops.sales_overview_line_grain(completed_sales(spark, root))
+
+
+SALES_OVERVIEW_LINE_GRAIN_SQL = f"""
+SELECT CAST(coalesce(sum(total_amount), 0) AS DECIMAL(22,2)) AS total_revenue, count(*) AS total_transactions,
+       {mean_sql('total_amount')} AS avg_order_value
+FROM ({COMPLETED_SALES_SQL})
+"""
+
+
+def daily_sales_line_grain(spark: SparkSession, root: str) -> DataFrame:
+    """Completed revenue per day with the dashboard's line-grain arithmetic."""
+    return ops.daily_sales_line_grain(completed_sales(spark, root))
+
+
+DAILY_SALES_LINE_GRAIN_SQL = f"""
+SELECT CAST(transaction_date AS DATE) AS sale_date, CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue,
+       count(*) AS lines
+FROM ({COMPLETED_SALES_SQL}) GROUP BY 1
+"""
+
+
+def stock_by_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Stock rows, products, units on hand and critical rows per warehouse."""
+    return inv.stock_by_warehouse(_classified(spark, root))
+
+
+STOCK_BY_WAREHOUSE_SQL = f"""
+SELECT warehouse_location, count(*) AS stock_rows, count(DISTINCT product_id) AS products,
+       CAST(sum(available_quantity) AS BIGINT) AS units_on_hand,
+       count(*) FILTER (WHERE stock_status = 'Crítico') AS critical_rows
+FROM ({CLASSIFY_STOCK_SQL}) GROUP BY warehouse_location
+"""

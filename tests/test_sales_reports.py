@@ -30,6 +30,9 @@ CASES = [
     (plans.critical_stock, plans.CRITICAL_STOCK_SQL),
     (plans.stock_turnover, plans.STOCK_TURNOVER_SQL),
     (plans.table_profile, plans.TABLE_PROFILE_SQL),
+    (plans.sales_overview_line_grain, plans.SALES_OVERVIEW_LINE_GRAIN_SQL),
+    (plans.daily_sales_line_grain, plans.DAILY_SALES_LINE_GRAIN_SQL),
+    (plans.stock_by_warehouse, plans.STOCK_BY_WAREHOUSE_SQL),
 ]
 
 
