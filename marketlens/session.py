@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,16 +20,21 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that must cut lineage or keep a written table between stages put it
     here, never on a machine-local path. The setting belongs to whoever
-    starts the session; this function only reads it.
+    starts the session; this function only reads it, except in a local-mode
+    session without one, where a new folder on the one machine is used.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; start the session with a shared "
-            "checkpoint folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; start the session with a shared "
+                "checkpoint folder"
+            )
+        # A single-machine session: its local disk is the only storage it shares.
+        path = tempfile.mkdtemp(prefix="marketlens-")
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
