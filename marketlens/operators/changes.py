@@ -39,20 +39,31 @@ def _text(col: str = "value") -> Column:
     return F.col(col).cast("string")
 
 
+# Strict JSON: a value with single-quoted names is not JSON.
+JSON_OPTIONS = {"allowSingleQuotes": "false"}
+
+
 def _envelope(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("_text", _text()).withColumn("_msg", F.from_json("_text", CHANGE_ENVELOPE))
+    return raw.withColumn("_text", _text()).withColumn(
+        "_msg", F.from_json("_text", CHANGE_ENVELOPE, JSON_OPTIONS)
+    )
 
 
 def message_status(raw: DataFrame) -> DataFrame:
     """Every message with its parsed envelope ``_msg`` and a ``reason`` that is
     NULL for usable messages, else one of null_value, empty, bad_json,
-    no_payload."""
+    no_payload.
+
+    The value is parsed once; only messages without a payload are looked at
+    a second time, to tell text that is not a JSON object from an object
+    without a payload."""
     parsed = _envelope(raw)
     reason = (
-        F.when(F.col("value").isNull(), "null_value")
-        .when(F.length(F.col("value")) == 0, "empty")
-        .when(F.json_object_keys("_text").isNull(), "bad_json")
-        .when(F.col("_msg.payload").isNull(), "no_payload")
+        F.when(F.col("value").isNull(), F.lit("null_value"))
+        .when(F.length(F.col("value")) == 0, F.lit("empty"))
+        .when(F.col("_msg.payload").isNotNull(), F.lit(None).cast("string"))
+        .when(F.json_object_keys("_text").isNull(), F.lit("bad_json"))
+        .otherwise(F.lit("no_payload"))
     )
     return parsed.withColumn("reason", reason)
 
