@@ -16,11 +16,12 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.functions.money import MONEY, TOTAL, decode_wire_decimal, exact_mean, half_up
 from marketlens.functions.timeframe import Instant, day
 from marketlens.functions.topics import ORDER_LINE_TOPICS, route_topic, topic_table
-from marketlens.sources.schemas import CHANGE_ENVELOPE
+from marketlens.sources.schemas import CHANGE_ENVELOPE, PURCHASE
 
 TRANSPORT_KEY = ("topic", "partition", "offset")
 UPSERT_OPS = ("c", "u")
@@ -93,6 +94,11 @@ def field(image: str, name: str, dtype: str | None = None) -> Column:
     return value.try_cast(dtype) if dtype else value
 
 
+def select_tables(changes: DataFrame, names: tuple[str, ...] | list[str]) -> DataFrame:
+    """Keep the changes of an include-list of topics (one branch per table)."""
+    return changes.filter(F.col("topic").isin(*names))
+
+
 def upserts(changes: DataFrame, topics: tuple[str, ...], required: str) -> DataFrame:
     """Creates and updates on ``topics`` whose after image has ``required``."""
     return changes.filter(
@@ -107,19 +113,38 @@ def micros_to_timestamp(col: Column) -> Column:
     return F.timestamp_micros(col)
 
 
+def typed_image(schema: T.StructType, image: str = "after") -> list[Column]:
+    """Columns of a row image cast to a store table's schema: timestamps from
+    epoch microseconds, decimals decoded from the wire encoding, everything
+    else with ``try_cast`` (NULL when missing or not castable)."""
+    out = []
+    for f in schema.fields:
+        raw = field(image, f.name)
+        if isinstance(f.dataType, T.TimestampType):
+            value = micros_to_timestamp(raw.try_cast("bigint"))
+        elif isinstance(f.dataType, T.DecimalType):
+            value = decode_wire_decimal(raw, f.dataType.scale, f.dataType)
+        elif isinstance(f.dataType, T.StringType):
+            value = raw
+        else:
+            value = raw.try_cast(f.dataType)
+        out.append(value.alias(f.name))
+    return out
+
+
+def typed_changes(changes: DataFrame, topic: str, schema: T.StructType, required: str) -> DataFrame:
+    """Creates and updates of one table as typed rows (transport position and
+    op first, then the table's columns); the raw image is kept as ``after``
+    because a missing field and an undecodable one can need different
+    defaults downstream."""
+    rows = upserts(changes, (topic,), required)
+    return rows.select("offset", "partition", "op", *typed_image(schema), "after")
+
+
 def typed_transactions(changes: DataFrame) -> DataFrame:
     """Typed order headers from transaction creates and updates."""
-    rows = upserts(changes, ("transaction",), "transaction_id")
-    return rows.select(
-        "offset", "partition", "op",
-        field("after", "transaction_id", "bigint").alias("transaction_id"),
-        field("after", "buyer_id", "bigint").alias("buyer_id"),
-        field("after", "customer_id", "bigint").alias("customer_id"),
-        micros_to_timestamp(field("after", "transaction_date", "bigint")).alias("transaction_date"),
-        decode_wire_decimal(field("after", "total_amount")).alias("total_amount"),
-        field("after", "payment_method").alias("payment_method"),
-        field("after", "status").alias("status"),
-    )
+    typed = typed_changes(changes, "transaction", PURCHASE, "transaction_id")
+    return typed.select("offset", "partition", "op", *[f.name for f in PURCHASE.fields])
 
 
 def change_transaction_metrics(transactions: DataFrame) -> DataFrame:

@@ -15,6 +15,22 @@ from marketlens.functions.money import TOTAL, exact_mean
 from marketlens.operators.sales import COMPLETED, ranked
 
 
+def customer_orders(merchant: DataFrame, purchase: DataFrame) -> DataFrame:
+    """Merchants left-joined to their orders, then kept where the order is
+    completed or there is no order status (no order, or a NULL status).
+
+    The predicate runs after the outer join, not inside its condition, so a
+    merchant whose orders are all of another status disappears while one
+    without orders stays. The hot merchant's orders sit on the streamed side
+    of the join, where adaptive execution may split them.
+    """
+    joined = merchant.select("customer_id", "business_name", "subscription_plan").join(
+        purchase.select("customer_id", "transaction_id", "transaction_date", "total_amount", "status"),
+        "customer_id", "left",
+    )
+    return joined.filter((F.col("status") == COMPLETED) | F.col("status").isNull())
+
+
 def customer_metrics(merchant: DataFrame, purchase: DataFrame) -> DataFrame:
     """Completed orders, revenue and mean order value per merchant.
 

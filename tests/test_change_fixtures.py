@@ -128,3 +128,18 @@ def test_running_totals_count_current_rows(batch):
     row = cdc.running_totals(cdc.parse_changes(batch), "2024-01-01 12:00:00").collect()[0]
     assert (row.total_transactions, row.total_events, row.revenue_total) == (2, 5, D("69.99"))
     assert (row.transactions_today, row.revenue_today) == (2, D("69.99"))
+
+
+def test_typed_changes_cast_every_store_column(spark):
+    from marketlens.sources.schemas import STOCK
+
+    feed = frame(spark, "change_message", [
+        change("stock", 0, "c", {"stock_id": 1, "product_id": 2, "available_quantity": "x", "reorder_point": 10,
+                                 "warehouse_location": "North"}),
+        change("stock", 1, "d", None, before={"stock_id": 1}),
+        change("product", 2, "c", {"stock_id": 3}),
+    ])
+    rows = cdc.typed_changes(cdc.parse_changes(feed), "stock", STOCK, "stock_id").collect()
+    assert [(r.stock_id, r.available_quantity, r.reorder_point, r.warehouse_location) for r in rows] == [
+        (1, None, 10, "North")]
+    assert cdc.select_tables(cdc.parse_changes(feed), ["product"]).count() == 1

@@ -113,3 +113,10 @@ def test_stock_labels_at_the_bounds(spark):
     assert got == [inv.CRITICAL, inv.LOW, inv.LOW, inv.OPTIMAL, inv.OPTIMAL, inv.OPTIMAL]
     top = inv.critical_stock(inv.classify_stock(stock), 10).collect()
     assert [(r.rank, r.stock_id) for r in top] == [(1, 0)]
+
+
+def test_customer_orders_keep_orderless_merchants(store):
+    purchase, merchant, _, _ = store
+    rows = cust.customer_orders(merchant, purchase).collect()
+    assert sorted((r.customer_id, r.transaction_id or 0) for r in rows) == [
+        (1, 100), (1, 101), (1, 104), (1, 105), (3, 0), (4, 103)]
