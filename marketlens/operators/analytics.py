@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.money import TOTAL
 from marketlens.functions.timeframe import Instant, day, instant
+from marketlens.operators.ordering import ordered_chunks
 from marketlens.operators.sales import COMPLETED
 
 
@@ -67,28 +68,29 @@ def cohort_retention(purchase: DataFrame) -> DataFrame:
     )
 
 
-def customer_journey_transitions(behavior: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+def customer_journey_transitions(behavior: DataFrame, chunks: int | None = None) -> DataFrame:
     """Counts of consecutive event-type pairs within each session (events in
     timestamp, then behaviour-id order).
 
-    Successors are found inside (session, time bucket) windows; the last
-    event of a bucket is linked to the first event of the session's next
-    non-empty bucket over one row per bucket. A session that holds a large
-    share of all events is therefore never ordered in one task.
+    Rows are cut into even, contiguous chunks of (session, time, id) order.
+    Successors are found inside (session, chunk) windows; the last event of
+    a chunk is linked to the first event of the session's next chunk over
+    one summary row per chunk. A session holding a large share of all events
+    is therefore never ordered in one task.
     """
-    us = F.unix_micros("timestamp")
     rows = behavior.filter(F.col("session_id").isNotNull() & F.col("event_type").isNotNull()).select(
-        "session_id", "behavior_id", "event_type", us.alias("_us"),
-    ).withColumn("_bucket", F.floor(F.col("_us") / F.lit(bucket_minutes * 60 * 1_000_000)))
-    in_bucket = Window.partitionBy("session_id", "_bucket").orderBy("_us", "behavior_id")
-    inner = rows.withColumn("to_type", F.lead("event_type").over(in_bucket)).filter(
+        "session_id", "behavior_id", "event_type", F.unix_micros("timestamp").alias("_us"),
+    )
+    chunked = ordered_chunks(rows, ["session_id", "_us", "behavior_id"], chunks)
+    in_chunk = Window.partitionBy("session_id", "_chunk").orderBy("_us", "behavior_id")
+    inner = chunked.withColumn("to_type", F.lead("event_type").over(in_chunk)).filter(
         F.col("to_type").isNotNull()
     ).select(F.col("event_type").alias("from_type"), "to_type")
-    edges = rows.groupBy("session_id", "_bucket").agg(
+    edges = chunked.groupBy("session_id", "_chunk").agg(
         F.min(F.struct("_us", "behavior_id", "event_type")).alias("_first"),
         F.max(F.struct("_us", "behavior_id", "event_type")).alias("_last"),
     )
-    across = Window.partitionBy("session_id").orderBy("_bucket")
+    across = Window.partitionBy("session_id").orderBy("_chunk")
     linked = edges.withColumn("_next", F.lead("_first").over(across)).filter(F.col("_next").isNotNull()).select(
         F.col("_last.event_type").alias("from_type"), F.col("_next.event_type").alias("to_type")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.money import TOTAL, mean_of
 from marketlens.functions.timeframe import Instant, day, instant
+from marketlens.operators.ordering import ordered_chunks
 from marketlens.operators.sales import ranked
 
 TRANSACTION, ITEM, BEHAVIOUR, CART = "transaction", "transaction_item", "user_behavior", "cart_event"
@@ -203,32 +204,28 @@ def _micros(col: Column) -> Column:
     return F.unix_micros(col)
 
 
-def sessionize_events(log: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
+def sessionize_events(log: DataFrame, gap_minutes: int = 30, chunks: int | None = None) -> DataFrame:
     """Split each customer's events into sessions at gaps longer than
     ``gap_minutes`` (a gap of exactly ``gap_minutes`` stays in the session).
 
-    A customer may hold a large share of all events, so events are never
-    ordered per customer in one task. They are first sessionized inside
-    (customer, time bucket) windows of ``bucket_minutes``; the per-bucket
-    pieces (at most a few per bucket) are then chained across bucket edges,
-    which needs one row per piece, not per event. A customer's pieces number
-    at most its active buckets plus its sessions, both bounded by time span,
-    not by event volume.
+    A customer may hold a large share of all events, so its events are never
+    ordered in one task. Rows are cut into even, contiguous chunks of
+    (customer, time, id) order; sessions are found inside each (customer,
+    chunk) window, giving session pieces; the pieces are chained across chunk
+    edges over slim rows (one per piece, no event lists), and the event
+    lists are gathered only per finished session.
     """
     gap = int(gap_minutes) * 60 * 1_000_000
-    bucket = int(bucket_minutes) * 60 * 1_000_000
     events = log.filter(F.col("customer_id").isNotNull()).select(
-        "customer_id", "id", "event_type", "timestamp",
-        _micros(F.col("timestamp")).alias("_us"),
-    ).withColumn("_bucket", F.floor(F.col("_us") / F.lit(bucket)))
-    in_bucket = Window.partitionBy("customer_id", "_bucket").orderBy("_us", "id")
-    flagged = events.withColumn(
-        "_new",
-        F.when(
-            F.lag("_us").over(in_bucket).isNull() | ((F.col("_us") - F.lag("_us").over(in_bucket)) > gap), 1
-        ).otherwise(0),
-    ).withColumn("_piece", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-    pieces = flagged.groupBy("customer_id", "_bucket", "_piece").agg(
+        "customer_id", "id", "event_type", _micros(F.col("timestamp")).alias("_us"),
+    )
+    chunked = ordered_chunks(events, ["customer_id", "_us", "id"], chunks)
+    in_chunk = Window.partitionBy("customer_id", "_chunk").orderBy("_us", "id")
+    previous = F.lag("_us").over(in_chunk)
+    flagged = chunked.withColumn(
+        "_new", F.when(previous.isNull() | ((F.col("_us") - previous) > gap), 1).otherwise(0)
+    ).withColumn("_piece", F.sum("_new").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+    pieces = flagged.groupBy("customer_id", "_chunk", "_piece").agg(
         F.min(F.struct("_us", "id")).alias("_first"),
         F.max(F.struct("_us", "id")).alias("_last"),
         F.count(F.lit(1)).alias("_n"),
@@ -237,15 +234,14 @@ def sessionize_events(log: DataFrame, gap_minutes: int = 30, bucket_minutes: int
         F.array_sort(F.collect_list(F.struct("_us", "id", "event_type"))).alias("_events"),
     )
     per_customer = Window.partitionBy("customer_id").orderBy("_first")
-    chained = pieces.withColumn(
-        "_new",
-        F.when(
-            F.lag("_last").over(per_customer).isNull()
-            | ((F.col("_first._us") - F.lag("_last._us").over(per_customer)) > gap),
-            1,
-        ).otherwise(0),
-    ).withColumn("_session", F.sum("_new").over(per_customer.rowsBetween(Window.unboundedPreceding, 0)))
-    sessions = chained.groupBy("customer_id", "_session").agg(
+    before = F.lag("_last").over(per_customer)
+    numbered = (
+        pieces.select("customer_id", "_chunk", "_piece", "_first", "_last")
+        .withColumn("_new", F.when(before.isNull() | ((F.col("_first._us") - before["_us"]) > gap), 1).otherwise(0))
+        .withColumn("_session", F.sum("_new").over(per_customer.rowsBetween(Window.unboundedPreceding, 0)))
+        .select("customer_id", "_chunk", "_piece", "_session")
+    )
+    sessions = pieces.join(numbered, ["customer_id", "_chunk", "_piece"]).groupBy("customer_id", "_session").agg(
         F.min("_first").alias("_first"),
         F.max("_last").alias("_last"),
         F.sum("_n").alias("event_count"),

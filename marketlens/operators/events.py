@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.ordering import ordered_chunks
 from marketlens.sources.schemas import FLAT_EVENT
 
 TRANSPORT_KEY = ("topic", "partition", "offset")
@@ -154,7 +155,7 @@ def windowed_categories(events: DataFrame, size: str = "30 seconds", exact: bool
 
 
 def late_events(raw: DataFrame, size: str = "30 seconds", delay_seconds: int = 10,
-                bucket_minutes: int = 10) -> DataFrame:
+                chunks: int | None = None) -> DataFrame:
     """Events that a stream read in arrival order would drop as too late.
 
     The watermark when an event arrives is the largest event time among
@@ -162,26 +163,25 @@ def late_events(raw: DataFrame, size: str = "30 seconds", delay_seconds: int = 1
     dropped when its window has already closed, i.e. its window end is at or
     before that watermark. Arrival order is broker time, then position.
 
-    The running maximum is a prefix maximum computed in two levels so that
-    no step orders the whole stream in one task: within arrival-time buckets
-    of ``bucket_minutes``, and across buckets over one row per bucket.
+    The running maximum is a prefix maximum in two levels, so no step orders
+    the whole stream in one task: inside even, contiguous chunks of arrival
+    order, and across chunks over one row per chunk.
     """
     events = parse_events(raw, with_arrival=True)
+    order = ["arrival_time", "topic", "partition", "offset"]
     rows = distinct_messages(events.filter(F.col("timestamp").isNotNull())).select(
         "topic", "partition", "offset", "event_type", F.col("timestamp").alias("event_time"),
-        F.col("arrival_time"),
-        F.window("timestamp", size).alias("w"),
-    ).withColumn("_bucket", F.floor(F.unix_micros("arrival_time") / F.lit(bucket_minutes * 60 * 1_000_000)))
-    order = ["arrival_time", "topic", "partition", "offset"]
-    in_bucket = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = rows.withColumn("_local_max", F.max("event_time").over(in_bucket))
-    per_bucket = rows.groupBy("_bucket").agg(F.max("event_time").alias("_bucket_max"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.withColumn("_carry", F.max("_bucket_max").over(before)).select("_bucket", "_carry")
-    joined = local.join(carried, "_bucket")
+        "arrival_time", F.window("timestamp", size).alias("w"),
+    )
+    chunked = ordered_chunks(rows, order, chunks)
+    in_chunk = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = chunked.withColumn("_local_max", F.max("event_time").over(in_chunk))
+    per_chunk = chunked.groupBy("_chunk").agg(F.max("event_time").alias("_chunk_max"))
+    before = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_chunk.withColumn("_carry", F.max("_chunk_max").over(before)).select("_chunk", "_carry")
     seen_max = F.greatest(F.col("_local_max"), F.col("_carry"))
     watermark = seen_max - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))
-    flagged = joined.withColumn("watermark", watermark)
+    flagged = local.join(carried, "_chunk").withColumn("watermark", watermark)
     return flagged.filter(F.col("w.end") <= F.col("watermark")).select(
         "topic", "partition", "offset", "event_type", "event_time", "arrival_time", "watermark",
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),

@@ -24,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     session without one, where a new folder on the one machine is used.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if path and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:

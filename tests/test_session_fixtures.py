@@ -1,6 +1,6 @@
 """Sessions, journeys, polling and id assignment against brute-force
-versions on hand-built rows, with tiny time buckets so that sessions and
-sessions' neighbours cross bucket edges."""
+versions on hand-built rows, with many small chunks so that sessions cross
+chunk edges."""
 
 from __future__ import annotations
 
@@ -60,12 +60,12 @@ def _brute_sessions(rows, gap_minutes):
 def test_sessions_match_brute_force_across_bucket_edges(spark):
     rows = _log_rows()
     log = frame(spark, "realtime_event", rows)
-    for bucket in (1, 7, 60, 100000):
+    for chunks in (1, 3, 16, 64):
         got = {
             (r.customer_id, r.start_time, r.end_time, r.duration_seconds, tuple(r.pages), r.outcome, r.event_count)
-            for r in ops.sessionize_events(log, 30, bucket_minutes=bucket).collect()
+            for r in ops.sessionize_events(log, 30, chunks=chunks).collect()
         }
-        assert got == _brute_sessions(rows, 30), bucket
+        assert got == _brute_sessions(rows, 30), chunks
 
 
 def test_closed_sessions_are_appended_once(spark, scratch_dir):
@@ -94,10 +94,10 @@ def test_journey_transitions_match_brute_force(spark):
         for a, b in zip(seq, seq[1:]):
             want[(a, b)] = want.get((a, b), 0) + 1
     behavior = frame(spark, "behavior", rows)
-    for bucket in (1, 60, 100000):
+    for chunks in (1, 5, 32):
         got = {(r.from_type, r.to_type): r.transitions
-               for r in analytics.customer_journey_transitions(behavior, bucket).collect()}
-        assert got == want, bucket
+               for r in analytics.customer_journey_transitions(behavior, chunks).collect()}
+        assert got == want, chunks
 
 
 def test_overlapping_polls_send_each_key_once(spark, scratch_dir):

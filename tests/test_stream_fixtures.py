@@ -73,7 +73,7 @@ def test_late_events_match_a_brute_force_replay(spark):
                           broker=arrival.strftime("%Y-%m-%d %H:%M:%S")))
     rows.append(event(99, None, raw="not json", broker="2024-01-01 00:00:01"))
     raw = frame(spark, "change_message", rows)
-    got = sorted(r.offset for r in ev.late_events(raw, "30 seconds", 10, bucket_minutes=1).collect())
+    got = sorted(r.offset for r in ev.late_events(raw, "30 seconds", 10, chunks=4).collect())
     want, seen = [], None
     for i, sec in enumerate(times):
         if seen is not None and (sec // 30 + 1) * 30 <= seen - 10:
