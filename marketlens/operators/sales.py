@@ -84,18 +84,19 @@ def joined_orders(purchase: DataFrame, merchant: DataFrame, detail: DataFrame, p
     """Orders that survive the four-table inner join, one row each, with
     ``line_count`` = how many joined lines they have.
 
-    Lines are cut to the ones whose product exists (a semi join) and counted
-    per order with a partial aggregate, so the skewed product key never
-    drives a shuffle of whole lines and nothing here fans out.
+    The (already period-filtered) orders are joined to the line keys first,
+    so only the period's lines are counted; merchants and products enter as
+    semi joins and never multiply rows. Lines are grouped per order, where
+    no key is hot (an order has a handful of lines).
     """
-    counted = (
-        detail.select("transaction_id", "product_id")
-        .join(product.select("product_id"), "product_id", "left_semi")
+    orders = purchase.join(merchant.select("customer_id"), "customer_id", "left_semi")
+    lines = detail.select("transaction_id", "product_id").join(product.select("product_id"), "product_id", "left_semi")
+    keep = [c for c in orders.columns if c != "transaction_id"]
+    return (
+        orders.join(lines.select("transaction_id"), "transaction_id")
         .groupBy("transaction_id")
-        .agg(F.count(F.lit(1)).alias("line_count"))
+        .agg(*[F.any_value(c).alias(c) for c in keep], F.count(F.lit(1)).alias("line_count"))
     )
-    with_merchant = purchase.join(merchant.select("customer_id"), "customer_id", "left_semi")
-    return with_merchant.join(counted, "transaction_id")
 
 
 def sales_kpis(orders: DataFrame, as_of: Instant, grain: str = "order") -> DataFrame:
