@@ -79,6 +79,21 @@ def with_event_time(events: DataFrame, delay: str = "10 seconds") -> DataFrame:
     return events.withWatermark("timestamp", delay)
 
 
+def exact_sum(col: str) -> Column:
+    """Sum of a double column carried out in decimal, then returned as double.
+
+    Floating-point addition depends on the order rows arrive in, so a plain
+    double sum can change with partitioning; summing the values' decimal
+    forms is exact, and the result is the same on any cluster.
+    """
+    return F.sum(F.col(col).cast("decimal(38,10)")).cast("double")
+
+
+def exact_avg(col: str) -> Column:
+    """Mean of the non-NULL values: the exact sum divided by their count."""
+    return exact_sum(col) / F.count(col)
+
+
 def _distinct_count(col: str, exact: bool, streaming: bool) -> Column:
     if not exact:
         return F.approx_count_distinct(col)
@@ -107,8 +122,8 @@ def windowed_transactions(events: DataFrame, size: str = "30 seconds", exact: bo
     rows = _prepared(events, F.col("event_type") == "transaction", dedupe)
     agg = rows.groupBy(_windowed(rows, size).alias("w")).agg(
         F.count(F.lit(1)).alias("transaction_count"),
-        F.sum("total_amount").alias("total_revenue"),
-        F.avg("total_amount").alias("avg_transaction_value"),
+        exact_sum("total_amount").alias("total_revenue"),
+        exact_avg("total_amount").alias("avg_transaction_value"),
         F.max("total_amount").alias("max_transaction"),
         F.min("total_amount").alias("min_transaction"),
         _distinct_count("customer_id", exact, events.isStreaming).alias("unique_customers"),
@@ -145,8 +160,8 @@ def windowed_categories(events: DataFrame, size: str = "30 seconds", exact: bool
     rows = _prepared(events, F.col("event_type") == "transaction_item", dedupe)
     agg = rows.groupBy(_windowed(rows, size).alias("w"), "category").agg(
         F.count(F.lit(1)).alias("product_sales"),
-        F.sum("amount").alias("category_revenue"),
-        F.avg("amount").alias("avg_category_value"),
+        exact_sum("amount").alias("category_revenue"),
+        exact_avg("amount").alias("avg_category_value"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         _distinct_count("customer_id", exact, events.isStreaming).alias("unique_customers"),
         _distinct_count("product_id", exact, events.isStreaming).alias("unique_products"),

@@ -67,6 +67,10 @@ QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
 """
 
 
+def _exact_sum(col: str) -> str:
+    return f"CAST(sum(CAST({col} AS DECIMAL(38,10))) AS DOUBLE)"
+
+
 def _window_sql(ts: str) -> str:
     return f"make_timestamp(epoch_us({ts}) // 30000000 * 30000000)"
 
@@ -102,8 +106,8 @@ def windowed_transactions(spark: SparkSession, root: str) -> DataFrame:
 WINDOWED_TRANSACTIONS_SQL = f"""
 SELECT {_window_sql('timestamp')} AS window_start,
        {_window_sql('timestamp')} + INTERVAL 30 SECOND AS window_end,
-       count(*) AS transaction_count, sum(total_amount) AS total_revenue,
-       avg(total_amount) AS avg_transaction_value, max(total_amount) AS max_transaction,
+       count(*) AS transaction_count, {_exact_sum('total_amount')} AS total_revenue,
+       {_exact_sum('total_amount')} / count(total_amount) AS avg_transaction_value, max(total_amount) AS max_transaction,
        min(total_amount) AS min_transaction, count(DISTINCT customer_id) AS unique_customers
 FROM ({_DISTINCT_EVENTS_SQL})
 WHERE event_type = 'transaction' AND timestamp IS NOT NULL
@@ -139,8 +143,8 @@ def windowed_categories(spark: SparkSession, root: str) -> DataFrame:
 WINDOWED_CATEGORIES_SQL = f"""
 SELECT {_window_sql('timestamp')} AS window_start,
        {_window_sql('timestamp')} + INTERVAL 30 SECOND AS window_end,
-       category, count(*) AS product_sales, sum(amount) AS category_revenue,
-       avg(amount) AS avg_category_value, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       category, count(*) AS product_sales, {_exact_sum('amount')} AS category_revenue,
+       {_exact_sum('amount')} / count(amount) AS avg_category_value, CAST(sum(quantity) AS BIGINT) AS total_quantity,
        count(DISTINCT customer_id) AS unique_customers, count(DISTINCT product_id) AS unique_products
 FROM ({_DISTINCT_EVENTS_SQL})
 WHERE event_type = 'transaction_item' AND timestamp IS NOT NULL

@@ -137,3 +137,18 @@ def run_windowed_metrics(stream: DataFrame, target: str, checkpoint: str, trigge
         )
         queries.append(query)
     return queries
+
+
+def progress_summary(queries: list[StreamingQuery]) -> dict[str, float]:
+    """Throughput and lateness from the queries' recent progress reports:
+    input rows, mean input rate (rows per second) and rows dropped by the
+    watermark, summed over the queries."""
+    rows = rate = dropped = 0.0
+    for query in queries:
+        for progress in query.recentProgress:
+            rows += progress.get("numInputRows", 0) or 0
+            rate += progress.get("processedRowsPerSecond", 0) or 0
+            for op in progress.get("stateOperators", []):
+                dropped += op.get("numRowsDroppedByWatermark", 0) or 0
+    reports = sum(len(q.recentProgress) for q in queries) or 1
+    return {"input_rows": rows, "rows_per_second": rate / reports, "dropped_by_watermark": dropped}

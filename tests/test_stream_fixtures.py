@@ -158,3 +158,14 @@ def test_feed_stream_reads_one_named_file(spark, scratch_dir):
         os.path.join(scratch_dir, "t"))
     stream = read_feed_stream(spark, os.path.join(scratch_dir, "t"), file_pattern="*.parquet", topics=["transaction"])
     assert stream.isStreaming
+
+
+def test_progress_summary_counts_rows(spark, scratch_dir):
+    from marketlens.streaming.live_metrics import progress_summary
+
+    feed = os.path.join(scratch_dir, "feed")
+    _write_files(spark, feed, [[event(0, {"event_type": "search", "timestamp": _iso(1)})]])
+    query = (ev.parse_events(_stream(spark, feed)).writeStream.format("memory").queryName("progress_rows")
+             .option("checkpointLocation", os.path.join(scratch_dir, "ck")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert progress_summary([query])["input_rows"] == 1
