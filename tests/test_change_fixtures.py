@@ -143,3 +143,34 @@ def test_typed_changes_cast_every_store_column(spark):
     assert [(r.stock_id, r.available_quantity, r.reorder_point, r.warehouse_location) for r in rows] == [
         (1, None, 10, "North")]
     assert cdc.select_tables(cdc.parse_changes(feed), ["product"]).count() == 1
+
+
+def test_typed_rows_round_trip_the_order_table(spark):
+    """Encode every order of a sample folder as a change envelope (money as
+    eight-byte two's-complement base64, times as epoch microseconds), parse
+    it back, and get the order table again."""
+    from marketlens.sources.tables import read_table
+    from tests.conftest import data_root
+
+    purchase = read_table(spark, data_root("sf0.01"), "purchase")
+    unscaled = (F.col("total_amount") * 100).cast("bigint")
+    image = F.create_map(
+        F.lit("transaction_id"), F.col("transaction_id").cast("string"),
+        F.lit("buyer_id"), F.col("buyer_id").cast("string"),
+        F.lit("customer_id"), F.col("customer_id").cast("string"),
+        F.lit("transaction_date"), F.unix_micros("transaction_date").cast("string"),
+        F.lit("total_amount"), F.base64(F.unhex(F.lpad(F.hex(unscaled), 16, "0"))),
+        F.lit("payment_method"), F.col("payment_method"),
+        F.lit("status"), F.col("status"),
+    )
+    envelope = F.to_json(F.struct(F.struct(
+        F.lit("c").alias("op"), image.alias("after"), F.lit(1704067200000).alias("ts_ms"),
+        F.struct(F.lit("transaction").alias("table")).alias("source"),
+    ).alias("payload")))
+    feed = purchase.select(
+        F.lit(b"{}").alias("key"), envelope.cast("binary").alias("value"), F.lit("transaction").alias("topic"),
+        F.lit(0).alias("partition"), F.col("transaction_id").alias("offset"), F.col("transaction_date").alias("timestamp"),
+    )
+    typed = cdc.typed_transactions(cdc.parse_changes(feed)).drop("offset", "partition", "op")
+    assert typed.exceptAll(purchase).count() == 0
+    assert purchase.exceptAll(typed).count() == 0

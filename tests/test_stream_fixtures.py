@@ -169,3 +169,20 @@ def test_progress_summary_counts_rows(spark, scratch_dir):
              .option("checkpointLocation", os.path.join(scratch_dir, "ck")).trigger(availableNow=True).start())
     query.awaitTermination()
     assert progress_summary([query])["input_rows"] == 1
+
+
+def test_stream_windows_equal_batch_windows_on_one_trigger(spark, scratch_dir):
+    from marketlens.sources.tables import read_table
+    from tests.conftest import data_root
+
+    root = data_root("sf0.001")
+    # The stream keeps redelivered copies, so the batch side keeps them too.
+    batch = ev.windowed_transactions(ev.parse_events(read_table(spark, root, "event_message")), dedupe=False)
+    stream = read_feed_stream(spark, root, file_pattern="event_message.parquet")
+    windows = ev.windowed_transactions(ev.with_event_time(ev.parse_events(stream)), dedupe=False)
+    query = (windows.writeStream.outputMode("complete").format("memory").queryName("stream_windows")
+             .option("checkpointLocation", os.path.join(scratch_dir, "ck")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    streamed = spark.sql("SELECT * FROM stream_windows")
+    assert streamed.count() == batch.count() > 0
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
