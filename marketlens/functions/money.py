@@ -48,15 +48,10 @@ def decode_wire_decimal(encoded: Column, scale: int = 2, dtype: T.DataType = MON
     return F.when(F.length(hexed) <= 16, value.try_cast(dtype))
 
 
-def money_sum_sql(expr: str) -> str:
-    """DuckDB text for an exact decimal(22,2) sum (used by the reference SQL)."""
-    return f"CAST(sum({expr}) AS DECIMAL(22,2))"
-
-
 def half_up_mean_sql(total: str, count: str) -> str:
     """DuckDB text for ``total / count`` rounded half-up to cents, exactly.
 
-    DuckDB divides decimals in floating point, so the reference SQL works in
+    DuckDB divides decimals in floating point, so the DuckDB statements work in
     integer cents instead: round(c / n) = floor((2c + n) / 2n) for c >= 0.
     """
     cents = f"CAST(({total}) * 100 AS HUGEINT)"

@@ -59,18 +59,13 @@ def latest_value(df: DataFrame, column: str) -> str | None:
     constant-folded and pushed into the Parquet scan (row groups outside the
     period are skipped), which a bound computed inside the plan is not. With
     ``spark.sql.parquet.aggregatePushdown`` on, the maximum itself is read
-    from file footers. The text form does not depend on the driver machine's
+    from file footers. The text form does not depend on the local
     time zone. ``None`` for an empty table.
     """
     row = df.agg(F.date_format(F.max(column), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("v")).first()
     return None if row is None else row["v"]
 
 
-def on_or_after(ts: Column, bound: Column) -> Column:
-    """Inclusive lower bound with no upper bound."""
-    return ts >= bound
-
-
 def within_days(ts: Column, start: Instant, end: Instant) -> Column:
     """``ts``'s UTC date lies in [start, end], written as a range on the bare
     column so that it can reach the Parquet scan."""

@@ -18,11 +18,6 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return spark.read.schema(schema).format(fmt).load(f"{root.rstrip('/')}/{name}.{fmt}")
 
 
-def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    """Read several store tables at once, in the order given."""
-    return [read_table(spark, root, name) for name in names]
-
-
 def read_jdbc(
     spark: SparkSession,
     url: str,

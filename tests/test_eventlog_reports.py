@@ -33,3 +33,13 @@ CASES = [
 def test_report_matches_sql(spark, folder, report, sql):
     root = data_root(folder)
     assert_same(report(spark, root), duck(root), sql)
+
+
+def test_retained_rows_by_date(spark):
+    from marketlens.operators.eventlog import retain_events
+    from marketlens.sources.tables import read_table
+
+    root = data_root("sf0.01")
+    log = read_table(spark, root, "realtime_event")
+    as_of = plans.log_clock(log)
+    assert_same(retain_events(log, as_of, plans.RETENTION_DAYS), duck(root), plans.EVENT_LOG_RETENTION_SQL)
