@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.money import TOTAL
 from marketlens.functions.timeframe import Instant, day, instant
-from marketlens.operators.ordering import ordered_chunks
+from marketlens.operators.ordering import ordered_chunks, salted_join
 from marketlens.operators.sales import COMPLETED
 
 
@@ -239,8 +239,9 @@ def product_recommendations(behavior: DataFrame, detail: DataFrame, purchase: Da
       units; score = interest x units.
 
     Candidates per merchant are bounded by ``top_categories x per_category``
-    and every ranking runs over those few rows; the merchant-category join is
-    an equi-join against one row per (category, candidate).
+    and every ranking runs over those few rows. The merchant-category join
+    has few distinct keys, so it is salted: a popular category's merchants
+    spread over many tasks.
     """
     events = behavior.filter(
         F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
@@ -271,8 +272,11 @@ def product_recommendations(behavior: DataFrame, detail: DataFrame, purchase: Da
     by_units = Window.partitionBy("category").orderBy(F.col("units").desc(), F.col("product_id"))
     best = sold.withColumn("_r", F.row_number().over(by_units)).filter(F.col("_r") <= per_category)
     seen = events.select("customer_id", "product_id").distinct()
-    candidates = liked.select("customer_id", "category", "interest").join(
-        best.select("category", "product_id", "units"), "category"
+    # Few categories, and one may be liked by many merchants: salt that join.
+    candidates = salted_join(
+        liked.select("customer_id", "category", "interest"),
+        best.select("category", "product_id", "units"),
+        ["category"], spread_by=["customer_id"],
     ).join(seen, ["customer_id", "product_id"], "left_anti")
     scored = candidates.withColumn("score", (F.col("interest") * F.col("units")).cast("double"))
     by_score = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("product_id"))

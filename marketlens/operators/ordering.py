@@ -35,3 +35,19 @@ def ordered_chunks(df: DataFrame, order: Sequence[str], chunks: int | None = Non
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     chunked = df.repartitionByRange(n, *order).withColumn("_chunk", F.spark_partition_id())
     return chunked.checkpoint(eager=True)
+
+
+def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], salts: int = 32,
+                spread_by: Sequence[str] | None = None) -> DataFrame:
+    """Inner equi-join for keys with few distinct values, where one value may
+    carry a large share of ``big``.
+
+    ``big`` rows get a salt from a hash of ``spread_by`` (default: all its
+    columns) and ``small`` rows are repeated once per salt, so a hot key's
+    rows are spread over ``salts`` tasks instead of one. ``small`` should be
+    the side with a few rows per key: it grows ``salts`` times.
+    """
+    spread = list(spread_by) if spread_by else big.columns
+    salted = big.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salts)))
+    copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")

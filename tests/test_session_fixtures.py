@@ -141,3 +141,14 @@ def test_placeholder_merchants_are_added_once(spark):
     twice = conform.insert_missing_merchants(once, purchase)
     got = sorted((r.customer_id, r.name, r.business_name) for r in twice.collect())
     assert got == [(0, "Customer 0", "Business 0"), (1, "One", None), (2, "Customer 2", "Business 2")]
+
+
+def test_salted_join_equals_the_plain_join(spark):
+    from marketlens.operators.ordering import salted_join
+
+    big = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i % 5}") for i in range(200)], "id long, k string")
+    small = spark.createDataFrame([("hot", 1), ("hot", 2), ("k0", 3), ("k1", 4), ("none", 5)], "k string, v long")
+    salted = salted_join(big, small, ["k"], salts=7, spread_by=["id"])
+    plain = big.join(small, "k")
+    assert salted.count() == plain.count()
+    assert salted.exceptAll(plain.select(*salted.columns)).count() == 0
