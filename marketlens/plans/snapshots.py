@@ -30,24 +30,27 @@ def publish_all(spark: SparkSession, root: str, target: str) -> str:
     messages = read_table(spark, root, "event_message")
     cdc_at = latest_value(feed, "timestamp")
     events_at = latest_value(messages, "timestamp")
+    parts, cached = [], []
     if cdc_at is not None:
         changes = cdc.parse_changes(feed).persist()
-        try:
-            snap.publish_metrics(change_metric_snapshots(changes, product, 0, cdc_at), target)
-        finally:
-            changes.unpersist()
+        cached.append(changes)
+        parts.append(change_metric_snapshots(changes, product, 0, cdc_at))
     if events_at is not None:
         events = ev.distinct_messages(ev.parse_events(messages)).persist()
-        try:
-            rows = window_metric_snapshots(
-                0, events_at,
-                transactions=ev.windowed_transactions(events, dedupe=False),
-                behaviour=ev.windowed_behavior(events, dedupe=False),
-                categories=ev.windowed_categories(events, dedupe=False),
-            )
+        cached.append(events)
+        parts.append(window_metric_snapshots(
+            0, events_at,
+            transactions=ev.windowed_transactions(events, dedupe=False),
+            behaviour=ev.windowed_behavior(events, dedupe=False),
+            categories=ev.windowed_categories(events, dedupe=False),
+        ))
+    try:
+        if parts:
+            rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
             snap.publish_metrics(rows, target)
-        finally:
-            events.unpersist()
+    finally:
+        for df in cached:
+            df.unpersist()
     return max(x for x in (cdc_at, events_at, "0001-01-01 00:00:00") if x is not None)
 
 
