@@ -186,3 +186,20 @@ def test_stream_windows_equal_batch_windows_on_one_trigger(spark, scratch_dir):
     streamed = spark.sql("SELECT * FROM stream_windows")
     assert streamed.count() == batch.count() > 0
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_streamed_sessions_are_batch_sessions(spark, scratch_dir):
+    from marketlens.operators.eventlog import sessionize_events
+    from marketlens.sources.schemas import REALTIME_EVENT
+    from marketlens.sources.tables import read_table
+    from marketlens.streaming import sessions
+    from tests.conftest import data_root
+
+    root = data_root("sf0.001")
+    stream = spark.readStream.schema(REALTIME_EVENT).option("pathGlobFilter", "realtime_event.parquet").parquet(root)
+    target, ck = os.path.join(scratch_dir, "sessions"), os.path.join(scratch_dir, "ck")
+    sessions.run_sessions(stream, target, ck, 30, "10 minutes", {"availableNow": True}).awaitTermination()
+    streamed = sessions.read_sessions(spark, target)
+    batch = sessionize_events(read_table(spark, root, "realtime_event"), 30)
+    assert streamed.count() > 0
+    assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
