@@ -243,7 +243,12 @@ def change_behavior_counts(changes: DataFrame) -> DataFrame:
 def ingest_stats(raw: DataFrame) -> DataFrame:
     """Counts of usable messages overall and per source table, and of
     rejected messages; one pass over the feed, one row."""
-    status = message_status(raw).select(
+    return ingest_stats_of(message_status(raw))
+
+
+def ingest_stats_of(status: DataFrame) -> DataFrame:
+    """``ingest_stats`` over messages already classified by ``message_status``."""
+    status = status.select(
         "reason",
         F.coalesce(F.col("_msg.payload.source.table"), topic_table(F.col("topic"))).alias("table_name"),
     )

@@ -92,10 +92,12 @@ def test_event_log_restart_and_redelivery_store_each_position_once(spark, scratc
         [change("transaction", 0, "c", tx), change("transaction", 0, "c", tx), change("transaction", 1, None, value="")],
         [change("transactiondetail", 0, "c", line), change("transaction", 0, "c", tx)],
     ])
-    log, quarantine, ck = (os.path.join(scratch_dir, n) for n in ("log", "quarantine", "ck"))
+    log, quarantine, ck, stats = (os.path.join(scratch_dir, n) for n in ("log", "quarantine", "ck", "stats"))
     for _ in range(2):
         event_log.run_event_log(_stream(spark, feed), product, merchant, log, quarantine, ck,
-                                {"availableNow": True}).awaitTermination()
+                                {"availableNow": True}, stats_path=stats).awaitTermination()
+    per_batch = spark.read.parquet(stats).agg(F.sum("total_events"), F.sum("errors")).first()
+    assert tuple(per_batch) == (4, 1)
     rows = event_log.read_log(spark, log).collect()
     assert sorted((r.topic, r.offset) for r in rows) == [("transaction", 0), ("transactiondetail", 0)]
     item = next(r for r in rows if r.topic == "transactiondetail")
