@@ -249,3 +249,14 @@ def daily_sales_line_grain(lines: DataFrame) -> DataFrame:
         F.sum("total_amount").cast(TOTAL).alias("revenue"),
         F.count(F.lit(1)).alias("lines"),
     )
+
+
+def category_revenue_line_grain(lines: DataFrame) -> DataFrame:
+    """Per non-NULL category, the sum of order totals over joined lines (an
+    order's total counts once per line in each of its categories): the
+    dashboard's category figure, kept beside the line-amount one."""
+    return (
+        lines.filter(F.col("category").isNotNull())
+        .groupBy("category")
+        .agg(F.sum("total_amount").cast(TOTAL).alias("revenue"))
+    )

@@ -461,3 +461,17 @@ SELECT warehouse_location, count(*) AS stock_rows, count(DISTINCT product_id) AS
        count(*) FILTER (WHERE stock_status = 'Crítico') AS critical_rows
 FROM ({CLASSIFY_STOCK_SQL}) GROUP BY warehouse_location
 """
+
+
+def top_categories_line_grain(spark: SparkSession, root: str) -> DataFrame:
+    """The ten categories with most completed revenue by the dashboard's
+    line-grain arithmetic (order totals summed over lines)."""
+    return ops.top_categories(ops.category_revenue_line_grain(completed_sales(spark, root)), 10)
+
+
+TOP_CATEGORIES_LINE_GRAIN_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, category ASC) AS INTEGER) AS rank, category, revenue
+FROM (SELECT category, CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue FROM ({COMPLETED_SALES_SQL})
+      WHERE category IS NOT NULL GROUP BY category)
+QUALIFY rank <= 10
+"""
