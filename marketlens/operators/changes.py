@@ -74,10 +74,25 @@ def rejected_changes(raw: DataFrame) -> DataFrame:
     return message_status(raw).filter(F.col("reason").isNotNull()).select(*TRANSPORT_KEY, "reason")
 
 
-def parse_changes(raw: DataFrame) -> DataFrame:
+def parse_changes(raw: DataFrame, keep_image_text: bool = False) -> DataFrame:
     """Unwrap usable messages to ``topic, partition, offset, table_name, op,
-    after, before, ts_ms``. The table falls back to the topic's last part."""
-    usable = message_status(raw).filter(F.col("reason").isNull())
+    after, before, ts_ms``. The table falls back to the topic's last part.
+
+    ``keep_image_text`` adds ``raw_data``: the describing image (``before``
+    for deletes) exactly as the message wrote it, numbers as numbers, which
+    the string maps cannot give back."""
+    return unwrap(message_status(raw), keep_image_text)
+
+
+def unwrap(status: DataFrame, keep_image_text: bool = False) -> DataFrame:
+    """``parse_changes`` over messages already classified by ``message_status``."""
+    usable = status.filter(F.col("reason").isNull())
+    extra = []
+    if keep_image_text:
+        text = F.when(
+            F.col("_msg.payload.op") == "d", F.get_json_object("_text", "$.payload.before")
+        ).otherwise(F.get_json_object("_text", "$.payload.after"))
+        extra.append(text.alias("raw_data"))
     return usable.select(
         "topic", "partition", "offset",
         F.coalesce(F.col("_msg.payload.source.table"), topic_table(F.col("topic"))).alias("table_name"),
@@ -85,6 +100,7 @@ def parse_changes(raw: DataFrame) -> DataFrame:
         F.col("_msg.payload.after").alias("after"),
         F.col("_msg.payload.before").alias("before"),
         F.col("_msg.payload.ts_ms").alias("ts_ms"),
+        *extra,
     )
 
 
@@ -302,7 +318,8 @@ def normalize_changes(changes: DataFrame, product: DataFrame, merchant: DataFram
     ``event_type`` is delete for deletes, transaction or transaction_item for
     order headers and lines, user_behavior otherwise; ``event_time`` is the
     capture time; names and categories come from the catalogue (a left join,
-    so no change is lost); ``raw_data`` keeps the image as JSON text.
+    so no change is lost); ``raw_data`` keeps the image as JSON text (the
+    message's own text when ``changes`` carries it, see ``parse_changes``).
     """
     source_table = topic_table(F.col("topic"))
     is_line = source_table.isin(*ORDER_LINE_TOPICS)
@@ -325,7 +342,7 @@ def normalize_changes(changes: DataFrame, product: DataFrame, merchant: DataFram
         customer.alias("customer_id"),
         image.getItem("product_id").try_cast("bigint").alias("product_id"),
         F.when(deleted, None).when(is_tx, tx_amount).when(is_line, line_amount).cast(MONEY).alias("amount"),
-        F.to_json(image).alias("raw_data"),
+        (F.col("raw_data") if "raw_data" in changes.columns else F.to_json(image)).alias("raw_data"),
     ).withColumn("event_date", F.to_date("event_time"))
     products = product.select("product_id", F.col("name").alias("product_name"), "category")
     names = merchant.select("customer_id", F.col("name").alias("customer_name"))

@@ -4,6 +4,7 @@ watermark drops, restarts, redeliveries and late changes."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -103,7 +104,7 @@ def test_event_log_restart_and_redelivery_store_each_position_once(spark, scratc
     item = next(r for r in rows if r.topic == "transactiondetail")
     assert (item.event_type, str(item.amount), item.product_name, item.source_table) == (
         "transaction_item", "100.00", "Lamp", "transaction_items")
-    assert "unit_price" in item.raw_data
+    assert json.loads(item.raw_data) == line
     bad = spark.read.parquet(quarantine).collect()
     assert [(r.offset, r.reason) for r in bad] == [(1, "empty")]
 
