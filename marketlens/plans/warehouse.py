@@ -156,6 +156,25 @@ def apply_retention(spark: SparkSession, source: str, target: str, as_of: Instan
     return read_event_log(spark, target).select(*log_ops.LOG_COLUMNS)
 
 
+def ensure_tables(spark: SparkSession, warehouse: str) -> dict[str, str]:
+    """Create the warehouse's tables under ``warehouse`` if they are absent:
+    the KPI summary (by metric date), the sales summary (by transaction
+    date), the inventory status, the event log (by event date) and the
+    session table. Returns each table's path by name."""
+    from marketlens.streaming.event_log import LOG_TABLE
+    from marketlens.streaming.sessions import SESSION_TABLE
+
+    tables = {
+        "kpis_summary": (KPIS_SUMMARY, "metric_date"),
+        "sales_summary": (SALES_SUMMARY, "transaction_date"),
+        "inventory_status": (INVENTORY_STATUS, None),
+        "realtime_events": (LOG_TABLE, "event_date"),
+        "customer_sessions": (SESSION_TABLE, None),
+    }
+    root = warehouse.rstrip("/")
+    return {name: ensure_table(spark, f"{root}/{name}", schema, part) for name, (schema, part) in tables.items()}
+
+
 # ------------------------------------------------------------ registered jobs
 
 def _store(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:

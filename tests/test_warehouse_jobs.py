@@ -75,3 +75,11 @@ def test_inventory_status_overwrites_and_sorts(spark, scratch_dir):
     table = warehouse.load_inventory_status(stock, target).collect()
     assert [r.available_quantity for r in table] == [5, 12, 50, None]
     assert {r.warehouse_location for r in table} == {" North "}
+
+
+def test_warehouse_tables_are_created_once(spark, scratch_dir):
+    paths = warehouse.ensure_tables(spark, scratch_dir)
+    again = warehouse.ensure_tables(spark, scratch_dir)
+    assert paths == again and set(paths) == {
+        "kpis_summary", "sales_summary", "inventory_status", "realtime_events", "customer_sessions"}
+    assert spark.read.parquet(paths["kpis_summary"]).count() == 0
