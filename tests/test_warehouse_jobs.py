@@ -82,4 +82,4 @@ def test_warehouse_tables_are_created_once(spark, scratch_dir):
     again = warehouse.ensure_tables(spark, scratch_dir)
     assert paths == again and set(paths) == {
         "kpis_summary", "sales_summary", "inventory_status", "realtime_events", "customer_sessions"}
-    assert spark.read.parquet(paths["kpis_summary"]).count() == 0
+    assert warehouse.read_warehouse(spark, paths["kpis_summary"], warehouse.KPIS_SUMMARY).count() == 0
