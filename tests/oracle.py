@@ -44,11 +44,8 @@ def _norm(value):
     return value
 
 
-def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
-
-
 def normalized(rows):
+    """Rows with comparable values, in a fixed order that ignores row order."""
     out = [tuple(_norm(v) for v in row) for row in rows]
     return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
 
