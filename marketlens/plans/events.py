@@ -50,7 +50,7 @@ PARSE_EVENTS_SQL = f"""
 SELECT topic, "partition", "offset",
        {_str('event_type')} AS event_type, {_int('transaction_id')} AS transaction_id,
        {_int('customer_id')} AS customer_id, {_dbl('total_amount')} AS total_amount,
-       TRY_CAST(TRY_CAST({_str('timestamp')} AS TIMESTAMPTZ) AS TIMESTAMP) AS timestamp,
+       timezone('UTC', TRY_CAST({_str('timestamp')} AS TIMESTAMPTZ)) AS timestamp,
        {_str('session_id')} AS session_id, {_int('product_id')} AS product_id,
        {_str('product_name')} AS product_name, {_str('search_term')} AS search_term,
        {_str('category')} AS category, {_dbl('amount')} AS amount, {_int('quantity', 'INTEGER')} AS quantity,
