@@ -163,13 +163,23 @@ def sales_anomaly_flags(purchase: DataFrame, z_threshold: float = 3.0, min_hours
             F.coalesce(F.sum("total_amount"), F.lit(0)).cast(TOTAL).alias("revenue"),
         )
     )
-    baseline = hourly.groupBy("customer_id").agg(
+    sums = hourly.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("_hours"),
-        F.avg(F.col("orders").cast("double")).alias("_o_mean"),
-        F.stddev_samp(F.col("orders").cast("double")).alias("_o_sd"),
-        F.avg(F.col("revenue").cast("double")).alias("_r_mean"),
-        F.stddev_samp(F.col("revenue").cast("double")).alias("_r_sd"),
+        F.sum("orders").alias("_o1"),
+        F.sum(F.col("orders") * F.col("orders")).alias("_o2"),
+        F.sum("revenue").alias("_r1"),
+        F.sum(F.col("revenue") * F.col("revenue")).alias("_r2"),
     ).filter(F.col("_hours") >= min_hours)
+    # Mean and sample deviation from exact sums, so they do not depend on
+    # the order in which partial aggregates are combined.
+    n = F.col("_hours").cast("double")
+
+    def moments(s1: str, s2: str, prefix: str) -> list[Column]:
+        mean = F.col(s1).cast("double") / n
+        var = (F.col(s2).cast("double") - F.col(s1).cast("double") * F.col(s1).cast("double") / n) / (n - 1)
+        return [mean.alias(f"{prefix}_mean"), F.when(var > 0, F.sqrt(var)).alias(f"{prefix}_sd")]
+
+    baseline = sums.select("customer_id", *moments("_o1", "_o2", "_o"), *moments("_r1", "_r2", "_r"))
 
     def z(value: str, mean: str, sd: str) -> Column:
         return F.when(F.col(sd) > 0, (F.col(value).cast("double") - F.col(mean)) / F.col(sd))

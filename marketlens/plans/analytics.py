@@ -124,11 +124,19 @@ WITH h AS (
   SELECT customer_id, date_trunc('hour', transaction_date) AS hour, count(*) AS orders,
          CAST(coalesce(sum(total_amount), 0) AS DECIMAL(22,2)) AS revenue
   FROM purchase WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY 1, 2),
-b AS (
-  SELECT customer_id, count(*) AS hours,
-         avg(CAST(orders AS DOUBLE)) AS om, stddev_samp(CAST(orders AS DOUBLE)) AS osd,
-         avg(CAST(revenue AS DOUBLE)) AS rm, stddev_samp(CAST(revenue AS DOUBLE)) AS rsd
+s AS (
+  SELECT customer_id, CAST(count(*) AS DOUBLE) AS n, sum(orders) AS o1, sum(orders * orders) AS o2,
+         sum(revenue) AS r1, sum(revenue * revenue) AS r2
   FROM h GROUP BY customer_id HAVING count(*) >= 24),
+v AS (
+  SELECT customer_id, CAST(o1 AS DOUBLE) / n AS om,
+         (CAST(o2 AS DOUBLE) - CAST(o1 AS DOUBLE) * CAST(o1 AS DOUBLE) / n) / (n - 1) AS ov,
+         CAST(r1 AS DOUBLE) / n AS rm,
+         (CAST(r2 AS DOUBLE) - CAST(r1 AS DOUBLE) * CAST(r1 AS DOUBLE) / n) / (n - 1) AS rv
+  FROM s),
+b AS (
+  SELECT customer_id, om, CASE WHEN ov > 0 THEN sqrt(ov) END AS osd, rm, CASE WHEN rv > 0 THEN sqrt(rv) END AS rsd
+  FROM v),
 z AS (
   SELECT h.customer_id, h.hour, h.orders, h.revenue,
          CASE WHEN osd > 0 THEN (CAST(h.orders AS DOUBLE) - om) / osd END AS orders_zscore,
