@@ -28,11 +28,14 @@ def ordered_chunks(df: DataFrame, order: Sequence[str], chunks: int | None = Non
     checkpointed to the shared checkpoint folder right away: every later
     use (operators read it more than once) then sees the same chunks, and a
     lost executor is recovered from the checkpoint rather than by sampling
-    the bounds again. ``chunks`` defaults to ``spark.sql.shuffle.partitions``.
+    the bounds again. ``chunks`` defaults to the larger of
+    ``spark.sql.shuffle.partitions`` and the input's partition count, which
+    follows the input's size (one partition per file split), so chunks stay
+    about one split in size however large the input grows.
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = chunks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     chunked = df.repartitionByRange(n, *order).withColumn("_chunk", F.spark_partition_id())
     return chunked.checkpoint(eager=True)
 
