@@ -157,6 +157,24 @@ def late_event_drops(spark: SparkSession, root: str) -> DataFrame:
     return ops.late_events(_feed(spark, root), WINDOW, 10)
 
 
+LATE_EVENT_DROPS_SQL = f"""
+WITH e AS (
+  SELECT p.topic, p."partition", p."offset", p.event_type, p.timestamp AS event_time, m."timestamp" AS arrival_time
+  FROM ({_DISTINCT_EVENTS_SQL}) p
+  JOIN (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM event_message) m
+    USING (topic, "partition", "offset")
+  WHERE p.timestamp IS NOT NULL),
+w AS (
+  SELECT *, max(event_time) OVER (ORDER BY arrival_time, topic, "partition", "offset"
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 SECOND AS watermark,
+         {_window_sql('event_time')} AS window_start
+  FROM e)
+SELECT topic, "partition", "offset", event_type, event_time, arrival_time, watermark, window_start,
+       window_start + INTERVAL 30 SECOND AS window_end
+FROM w WHERE window_start + INTERVAL 30 SECOND <= watermark
+"""
+
+
 def pack_behavior(spark: SparkSession, root: str) -> DataFrame:
     """Behaviour table rows built from behaviour events."""
     return ops.pack_behavior(_parsed(spark, root))

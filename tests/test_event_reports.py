@@ -15,6 +15,7 @@ CASES = [
     (plans.windowed_transactions, plans.WINDOWED_TRANSACTIONS_SQL),
     (plans.windowed_behavior, plans.WINDOWED_BEHAVIOR_SQL),
     (plans.windowed_categories, plans.WINDOWED_CATEGORIES_SQL),
+    (plans.late_event_drops, plans.LATE_EVENT_DROPS_SQL),
     (plans.pack_behavior, plans.PACK_BEHAVIOR_SQL),
     (plans.behavior_to_interactions, plans.BEHAVIOR_TO_INTERACTIONS_SQL),
 ]
