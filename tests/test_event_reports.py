@@ -42,3 +42,24 @@ def test_approximate_customers_meet_accuracy(spark, folder):
             assert abs(est - true) <= 1
         within += abs(est - true) <= 0.1 * true
     assert within >= 0.95 * len(exact)
+
+
+def test_event_parsing_of_wrong_types_matches_sql(spark):
+    import duckdb
+
+    from marketlens.operators import events as ev
+    from tests.builders import event, frame
+
+    rows = [
+        event(0, {"event_type": "x", "customer_id": "abc", "quantity": 2.5, "total_amount": "1.5",
+                  "timestamp": "2024-01-01T00:00:00Z", "items": [{"quantity": "z", "unit_price": 1}]}),
+        event(1, None, raw="[1,2]"),
+        event(2, None, raw='"text"'),
+        event(3, {"event_type": 5, "customer_id": 7, "timestamp": "2024-01-01T10:00:00+02:00"}),
+        event(4, None, raw="not json"),
+    ]
+    raw = frame(spark, "event_message", rows)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.register("event_message", raw.toPandas())
+    assert_same(ev.parse_events(raw), con, plans.PARSE_EVENTS_SQL)
