@@ -206,3 +206,21 @@ def test_streamed_sessions_are_batch_sessions(spark, scratch_dir):
     batch = sessionize_events(read_table(spark, root, "realtime_event"), 30)
     assert streamed.count() > 0
     assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
+
+
+def test_change_metrics_are_per_batch_and_replayable(spark, scratch_dir):
+    from marketlens.streaming.live_metrics import run_change_metrics
+
+    def tx(offset, tid, total):
+        return change("transaction", offset, "c", {"transaction_id": tid, "customer_id": 1, "total_amount": total,
+                                                   "payment_method": "Card"})
+
+    feed = os.path.join(scratch_dir, "feed")
+    _write_files(spark, feed, [[tx(0, 1, "JxA="), tx(1, 2, "E4g=")], [tx(2, 3, "B88=")]])
+    product = frame(spark, "product", [])
+    target, ck = os.path.join(scratch_dir, "snapshots"), os.path.join(scratch_dir, "ck")
+    for _ in range(2):
+        run_change_metrics(_stream(spark, feed), product, target, ck, {"availableNow": True}).awaitTermination()
+    rows = snap.read_snapshots(spark, target).filter(F.col("metric_key") == snap.CDC_TRANSACTIONS_KEY).collect()
+    totals = {r.batch_id: json.loads(r.value_json)["total_revenue"] for r in rows}
+    assert totals == {0: 150.0, 1: 19.99}
