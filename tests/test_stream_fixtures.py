@@ -224,3 +224,29 @@ def test_change_metrics_are_per_batch_and_replayable(spark, scratch_dir):
     rows = snap.read_snapshots(spark, target).filter(F.col("metric_key") == snap.CDC_TRANSACTIONS_KEY).collect()
     totals = {r.batch_id: json.loads(r.value_json)["total_revenue"] for r in rows}
     assert totals == {0: 150.0, 1: 19.99}
+
+
+def test_windowed_metric_job_publishes_each_kind(spark, scratch_dir):
+    from marketlens.streaming.live_metrics import progress_summary, run_windowed_metrics
+
+    feed = os.path.join(scratch_dir, "feed")
+    _write_files(spark, feed, [
+        [event(0, {"event_type": "transaction", "customer_id": 1, "total_amount": 10.0, "timestamp": _iso(5)}),
+         event(1, {"event_type": "search", "customer_id": 1, "timestamp": _iso(6)}),
+         event(2, {"event_type": "transaction_item", "customer_id": 1, "category": "Toys", "amount": 4.0,
+                   "quantity": 2, "product_id": 9, "timestamp": _iso(7)})],
+        [event(3, {"event_type": "transaction", "customer_id": 2, "total_amount": 5.0, "timestamp": _iso(100)})],
+    ])
+    target, ck = os.path.join(scratch_dir, "snapshots"), os.path.join(scratch_dir, "ck")
+    queries = run_windowed_metrics(_stream(spark, feed), target, ck, {"availableNow": True})
+    for query in queries:
+        query.awaitTermination()
+    rows = snap.read_snapshots(spark, target).collect()
+    keys = {(r.job, r.metric_key) for r in rows}
+    assert ("window_metrics_transactions", snap.WINDOW_TRANSACTIONS_KEY) in keys
+    assert ("window_metrics_behaviour", "metrics:behavior:search") in keys
+    assert ("window_metrics_categories", "metrics:products:Toys") in keys
+    latest = snap.current_metrics(snap.read_snapshots(spark, target), snap.WINDOW_TRANSACTIONS_KEY,
+                                  "2000-01-01 00:00:00").collect()
+    assert json.loads(latest[0].value_json)["total_revenue"] == 5.0
+    assert progress_summary(queries)["input_rows"] == 12
