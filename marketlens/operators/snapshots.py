@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from marketlens.functions.money import TOTAL
 from marketlens.functions.timeframe import Instant, instant
-from marketlens.sources.sinks import write_partitioned
+from marketlens.sources.sinks import read_or_empty, write_partitioned
 
 SNAPSHOT = T.StructType([
     T.StructField("job", T.StringType()),
@@ -100,8 +100,8 @@ def publish_metrics(rows: DataFrame, target: str) -> None:
 
 
 def read_snapshots(spark, target: str) -> DataFrame:
-    """The snapshot table at ``target``."""
-    return spark.read.schema(SNAPSHOT).parquet(target).select(*[f.name for f in SNAPSHOT.fields])
+    """The snapshot table at ``target`` (no rows before the first publish)."""
+    return read_or_empty(spark, target, SNAPSHOT)
 
 
 def current_metrics(snapshots: DataFrame, prefix: str, as_of: Instant) -> DataFrame:

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "append",
@@ -28,3 +30,12 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mod
     else:
         writer = writer.mode(mode)
     writer.partitionBy(*cols).parquet(path)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path`` with ``schema``, or no rows when a job has
+    not written it yet (for instance because its input was empty)."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
