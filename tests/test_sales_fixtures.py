@@ -7,6 +7,7 @@ from __future__ import annotations
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.operators import customers as cust
 from marketlens.operators import inventory as inv
@@ -120,3 +121,9 @@ def test_customer_orders_keep_orderless_merchants(store):
     rows = cust.customer_orders(merchant, purchase).collect()
     assert sorted((r.customer_id, r.transaction_id or 0) for r in rows) == [
         (1, 100), (1, 101), (1, 104), (1, 105), (3, 0), (4, 103)]
+
+
+def test_full_listing_numbers_every_row(spark):
+    df = spark.createDataFrame([(3,), (1,), (2,), (2,)], "v int")
+    rows = ops.ranked(df, [F.col("v").desc()], None, ["v"]).collect()
+    assert [(r.rank, r.v) for r in rows] == [(1, 3), (2, 2), (3, 2), (4, 1)]

@@ -26,3 +26,12 @@ def test_stored_times_read_as_utc_instants(spark):
     arrow_min = pq.read_table(f"{root}/purchase.parquet", columns=["transaction_date"]).column(0).to_pylist()
     assert spark_min == min(v for v in arrow_min if v is not None)
     assert isinstance(spark_min, dt.datetime)
+
+
+def test_kafka_stream_needs_topics(spark):
+    import pytest
+
+    from marketlens.sources.streams import read_feed_stream
+
+    with pytest.raises(ValueError):
+        read_feed_stream(spark, "unused", kafka_servers="broker:9092")
