@@ -114,6 +114,25 @@ def failed_payment_alerts(purchase: DataFrame, threshold: float = 0.2, min_order
     return hourly.filter((F.col("orders") >= min_orders) & (F.col("failure_rate") > threshold))
 
 
+def hourly_failed_orders_by_merchant(purchase: DataFrame) -> DataFrame:
+    """Orders, failed orders and failed-order rate per merchant and UTC hour.
+
+    A plain grouped count: Spark combines map-side, so a merchant holding a
+    large share of the orders costs one partial row per task before the
+    shuffle."""
+    return (
+        purchase.filter(
+            F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull() & F.col("status").isNotNull()
+        )
+        .groupBy("customer_id", F.date_trunc("hour", "transaction_date").alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if(F.col("status") == "failed").alias("failed"),
+        )
+        .withColumn("failure_rate", (F.col("failed") / F.col("orders")).cast("double"))
+    )
+
+
 def rule_based_segments(merchant: DataFrame, purchase: DataFrame, as_of: Instant,
                         monthly_threshold: Decimal = Decimal("1000.00"), new_days: int = 30,
                         dormant_days: int = 180) -> DataFrame:

@@ -89,6 +89,22 @@ WHERE orders >= 20 AND failure_rate > 0.2
 """
 
 
+def hourly_failed_orders_by_merchant(spark: SparkSession, root: str) -> DataFrame:
+    """Per merchant and hour: orders, failed orders and the failed-order rate."""
+    (purchase,) = _store(spark, root, "purchase")
+    return ops.hourly_failed_orders_by_merchant(purchase)
+
+
+HOURLY_FAILED_ORDERS_BY_MERCHANT_SQL = """
+SELECT customer_id, date_trunc('hour', transaction_date) AS hour, count(*) AS orders,
+       count(*) FILTER (WHERE status = 'failed') AS failed,
+       CAST(count(*) FILTER (WHERE status = 'failed') AS DOUBLE) / count(*) AS failure_rate
+FROM purchase
+WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL AND status IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
 def rule_based_segments(spark: SparkSession, root: str) -> DataFrame:
     """Merchants in the high_value, new and dormant segments as of the newest order."""
     merchant, purchase = _store(spark, root, "merchant", "purchase")

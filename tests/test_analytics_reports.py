@@ -13,6 +13,7 @@ CASES = [
     (plans.cohort_retention, plans.COHORT_RETENTION_SQL),
     (plans.customer_journey_transitions, plans.CUSTOMER_JOURNEY_TRANSITIONS_SQL),
     (plans.failed_payment_alerts, plans.FAILED_PAYMENT_ALERTS_SQL),
+    (plans.hourly_failed_orders_by_merchant, plans.HOURLY_FAILED_ORDERS_BY_MERCHANT_SQL),
     (plans.rule_based_segments, plans.RULE_BASED_SEGMENTS_SQL),
     (plans.sales_anomaly_flags, plans.SALES_ANOMALY_FLAGS_SQL),
     (plans.demand_forecast, plans.DEMAND_FORECAST_SQL),

@@ -27,7 +27,8 @@ REPORTS = [
         (events, ["parse_events", "explode_items", "windowed_transactions", "windowed_categories",
                   "late_event_drops", "pack_behavior", "behavior_to_interactions"]),
         (analytics, ["monthly_growth", "cohort_retention", "customer_journey_transitions",
-                     "failed_payment_alerts", "rule_based_segments", "sales_anomaly_flags", "demand_forecast",
+                     "failed_payment_alerts", "hourly_failed_orders_by_merchant", "rule_based_segments",
+                     "sales_anomaly_flags", "demand_forecast",
                      "product_recommendations"]),
     ]
     for name in names
