@@ -93,7 +93,7 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
 
 def near_duplicates(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
-    percent: int = 80, bands: int = 48, rows: int = 6,
+    percent: int = 80, bands: int = 40, rows: int = 6,
 ) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` or more of their union.
 
@@ -108,7 +108,7 @@ def near_duplicates(
     component and is kept. Other columns of ``docs`` are ignored.
 
     With the default bands, two documents of similarity 0.8 meet in no bucket
-    once in two million times.
+    once in two hundred thousand times.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -119,7 +119,7 @@ def near_duplicates(
     chosen = known.join(classes.withColumnRenamed("first_id", "id"), ["set_key", "id"], "left_semi")
 
     # Buckets with several classes, and the sets of the classes in them.
-    spread = chosen.select("id", F.explode("bands").alias("bucket")).distinct()
+    spread = chosen.select("id", F.col("n_shingles").cast("int").alias("n"), F.explode("bands").alias("bucket"))
     shared = spread.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("bucket")
     members = spread.join(shared, "bucket").checkpoint()
     ids = members.select("id").distinct()
@@ -129,13 +129,15 @@ def near_duplicates(
     while True:
         current = members.withColumn("label", F.col("id")) if labels is None else (
             members.join(labels, members.id == labels.node, "left")
-            .select("bucket", "id", F.coalesce("component", "id").alias("label")))
+            .select("bucket", "id", "n", F.coalesce("component", "id").alias("label")))
         # The first centre is the smallest id, which most buckets of a group share; later ones vary by round.
         order = F.col("id") if round_no == 0 else F.xxhash64("id", F.lit(round_no))
         centres = (current.groupBy("bucket")
-                   .agg(F.min(F.struct(order.alias("order"), "id", "label")).alias("c"), F.min("label").alias("lo"), F.max("label").alias("hi"))
-                   .where("lo < hi").select("bucket", F.col("c.id").alias("centre"), F.col("c.label").alias("centre_label")))
-        pairs = (current.join(centres, "bucket").where("label != centre_label")
+                   .agg(F.min(F.struct(order.alias("order"), "id", "n", "label")).alias("c"), F.min("label").alias("lo"), F.max("label").alias("hi"))
+                   .where("lo < hi").select("bucket", F.col("c.id").alias("centre"), F.col("c.n").alias("centre_n"), F.col("c.label").alias("centre_label")))
+        # Sets that differ more in size cannot overlap enough.
+        alike = F.least("n", "centre_n") * 100 >= F.greatest("n", "centre_n") * percent
+        pairs = (current.join(centres, "bucket").where("label != centre_label").where(alike)
                  .select("centre", "id", "centre_label", "label").distinct())
         links = confirmed(pairs, sets, percent).select("centre_label", "label").distinct().checkpoint()
         if links.isEmpty():
@@ -163,6 +165,5 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     left = sets.select(F.col("id").alias("centre"), F.col("shingles").alias("a"))
     right = sets.select("id", F.col("shingles").alias("b"))
     common = F.size(F.array_intersect("a", "b"))
-    near = F.least(F.size("a"), F.size("b")) * 100 >= F.greatest(F.size("a"), F.size("b")) * percent
-    return (pairs.join(left, "centre").join(right, "id").where(near)
+    return (pairs.join(left, "centre").join(right, "id")
             .where(common * 100 >= (F.size("a") + F.size("b") - common) * percent))
