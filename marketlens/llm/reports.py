@@ -61,7 +61,10 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     def listed(findings):
         return F.concat_ws(",", F.transform(findings, lambda f: F.concat_ws(":", f.kind, f.start, f.end)))
 
-    return found.select("doc_id", *(F.size(F.filter(plain, lambda f, kind=kind: f.kind == kind)).cast("long").alias(f"n_{kind}") for kind in secrets.KINDS),
+    def count(kind: str):
+        return F.size(F.filter(plain, lambda f: f.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, secrets.KINDS),
                         F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("findings")).alias("spans"), "n_partly_read")
 
 
