@@ -24,7 +24,7 @@ def half_up(col: Column, places: int = 2, dtype: T.DataType = TOTAL) -> Column:
 
 def exact_mean(total: Column, count: Column, places: int = 2) -> Column:
     """``total / count`` rounded half-up to ``places``; NULL when ``count`` is 0."""
-    return F.when(count > 0, half_up(total / count, places))
+    return F.when(count > 0, half_up(total.cast(TOTAL) / count.cast("decimal(12,0)"), places))
 
 
 def mean_of(col: Column, places: int = 2) -> Column:

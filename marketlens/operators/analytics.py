@@ -195,7 +195,9 @@ def sales_anomaly_flags(purchase: DataFrame, z_threshold: float = 3.0, min_hours
 
     def moments(s1: str, s2: str, prefix: str) -> list[Column]:
         mean = F.col(s1).cast("double") / n
-        var = (F.col(s2).cast("double") - F.col(s1).cast("double") * F.col(s1).cast("double") / n) / (n - 1)
+        # n * s2 - s1 * s1 is exact in decimals; in doubles two large numbers would cancel.
+        exact = F.col("_hours").cast("decimal(9,0)") * F.col(s2).cast("decimal(28,4)") - F.col(s1).cast("decimal(18,2)") * F.col(s1).cast("decimal(18,2)")
+        var = exact.cast("double") / (n * (n - 1))
         return [mean.alias(f"{prefix}_mean"), F.when(var > 0, F.sqrt(var)).alias(f"{prefix}_sd")]
 
     baseline = sums.select("customer_id", *moments("_o1", "_o2", "_o"), *moments("_r1", "_r2", "_r"))
@@ -255,42 +257,41 @@ def demand_forecast(purchase: DataFrame, detail: DataFrame, as_of: Instant,
 INTEREST_WEIGHTS = {"product_view": 1.0, "add_to_cart": 3.0, "remove_from_cart": -1.0}
 
 
-def product_recommendations(behavior: DataFrame, detail: DataFrame, purchase: DataFrame,
-                            k: int = 5, top_categories: int = 3, per_category: int = 20) -> DataFrame:
+def product_recommendations(behavior: DataFrame, detail: DataFrame, purchase: DataFrame, k: int = 5) -> DataFrame:
     """Recommend up to ``k`` products per merchant (``behavior.customer_id``):
-    the best sellers of the categories its shoppers show most interest in,
+    the best sellers of the categories its shoppers are interested in,
     excluding products they already interacted with.
 
     * A product's category is the one its behaviour metadata names most often.
     * A merchant's interest in a category sums the weights of its shoppers'
-      product events; its ``top_categories`` positive categories are kept.
-    * Each category offers its ``per_category`` best sellers by completed
-      units; score = interest x units.
-
-    Candidates per merchant are bounded by ``top_categories x per_category``
-    and every ranking runs over those few rows. The merchant-category join
-    has few distinct keys, so it is salted: a popular category's merchants
-    spread over many tasks.
+      product events; every category of positive interest counts.
+    * score = interest x completed units of the product.
+
+    A merchant that has seen n products of a category finds its best k unseen
+    ones among the category's first k + n by units, so it is joined with these
+    ranks only: candidates grow with what merchants have seen, and no merchant
+    meets a whole category.
     """
-    events = behavior.filter(
-        F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
-        & F.col("event_type").isin(*INTEREST_WEIGHTS)
-    ).withColumn("_category", F.get_json_object("metadata", "$.product_category"))
-    named = events.filter(F.col("_category").isNotNull()).groupBy("product_id", "_category").agg(
-        F.count(F.lit(1)).alias("_n")
+    per_product = (
+        behavior.filter(
+            F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
+            & F.col("event_type").isin(*INTEREST_WEIGHTS)
+        )
+        .groupBy("customer_id", "product_id", "event_type", F.get_json_object("metadata", "$.product_category").alias("_category"))
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
+    named = per_product.filter(F.col("_category").isNotNull()).groupBy("product_id", "_category").agg(F.sum("_n").alias("_n"))
     product_category = named.groupBy("product_id").agg(
         F.max_by("_category", F.struct("_n", F.col("_category"))).alias("category")
     )
     weights = F.create_map(*[F.lit(x) for kv in INTEREST_WEIGHTS.items() for x in kv])
-    interest = (
-        events.join(product_category, "product_id")
+    seen = per_product.groupBy("customer_id", "product_id").agg(F.sum(weights[F.col("event_type")] * F.col("_n")).alias("_interest"))
+    liked = (
+        seen.join(product_category, "product_id")
         .groupBy("customer_id", "category")
-        .agg(F.sum(weights[F.col("event_type")]).alias("interest"))
+        .agg(F.sum("_interest").alias("interest"), F.count(F.lit(1)).alias("_seen"))
         .filter(F.col("interest") > 0)
     )
-    by_interest = Window.partitionBy("customer_id").orderBy(F.col("interest").desc(), F.col("category"))
-    liked = interest.withColumn("_r", F.row_number().over(by_interest)).filter(F.col("_r") <= top_categories)
     sold = (
         detail.filter(F.col("product_id").isNotNull())
         .join(_completed(purchase).select("transaction_id"), "transaction_id", "left_semi")
@@ -299,13 +300,13 @@ def product_recommendations(behavior: DataFrame, detail: DataFrame, purchase: Da
         .join(product_category, "product_id")
     )
     by_units = Window.partitionBy("category").orderBy(F.col("units").desc(), F.col("product_id"))
-    best = sold.withColumn("_r", F.row_number().over(by_units)).filter(F.col("_r") <= per_category)
-    seen = events.select("customer_id", "product_id").distinct()
-    # Few categories, and one may be liked by many merchants: salt that join.
+    best = sold.withColumn("_place", F.row_number().over(by_units))
+    wanted = liked.withColumn("_place", F.explode(F.sequence(F.lit(1), (F.col("_seen") + k).cast("int"))))
+    # The first places of a popular category are wanted by many merchants: salt that join.
     candidates = salted_join(
-        liked.select("customer_id", "category", "interest"),
-        best.select("category", "product_id", "units"),
-        ["category"], spread_by=["customer_id"],
+        wanted.select("customer_id", "category", "interest", "_place"),
+        best.select("category", "_place", "product_id", "units"),
+        ["category", "_place"], spread_by=["customer_id"],
     ).join(seen, ["customer_id", "product_id"], "left_anti")
     scored = candidates.withColumn("score", (F.col("interest") * F.col("units")).cast("double"))
     by_score = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("product_id"))

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from marketlens.functions.money import MONEY, TOTAL, decode_wire_decimal, exact_mean, half_up
 from marketlens.functions.timeframe import Instant, day
 from marketlens.functions.topics import ORDER_LINE_TOPICS, route_topic, topic_table
+from marketlens.operators.ordering import lookup
 from marketlens.sources.schemas import CHANGE_ENVELOPE, PURCHASE
 
 TRANSPORT_KEY = ("topic", "partition", "offset")
@@ -299,7 +300,8 @@ def enrich_changes(changes: DataFrame, product: DataFrame, merchant: DataFrame)
     )
     direct = merchant.select(F.col("customer_id"), F.col("name").alias("_direct"), F.lit(True).alias("_hit"))
     owner = merchant.select(F.col("customer_id").alias("_owner"), F.col("name").alias("_owner_name"))
-    joined = keyed.join(products, "product_id", "left").join(direct, "customer_id", "left").join(owner, "_owner", "left")
+    joined = lookup(keyed, products, "product_id", TRANSPORT_KEY)
+    joined = lookup(lookup(joined, direct, "customer_id", TRANSPORT_KEY), owner, "_owner", TRANSPORT_KEY)
     return joined.select(
         "topic", "partition", "offset", "op", "product_id", "customer_id", "product_name", "category",
         F.when(F.col("_hit"), F.col("_direct")).otherwise(F.col("_owner_name")).alias("merchant_name"),
@@ -343,11 +345,12 @@ def normalize_changes(changes: DataFrame, product: DataFrame, merchant: DataFram
         image.getItem("product_id").try_cast("bigint").alias("product_id"),
         F.when(deleted, None).when(is_tx, tx_amount).when(is_line, line_amount).cast(MONEY).alias("amount"),
         (F.col("raw_data") if "raw_data" in changes.columns else F.to_json(image)).alias("raw_data"),
+        image.getItem("session_id").alias("session_id"),
     ).withColumn("event_date", F.to_date("event_time"))
     products = product.select("product_id", F.col("name").alias("product_name"), "category")
     names = merchant.select("customer_id", F.col("name").alias("customer_name"))
-    joined = rows.join(products, "product_id", "left").join(names, "customer_id", "left")
-    return joined.select(*LOG_ROW_COLUMNS, "raw_data")
+    joined = lookup(lookup(rows, products, "product_id", TRANSPORT_KEY), names, "customer_id", TRANSPORT_KEY)
+    return joined.select(*LOG_ROW_COLUMNS, "raw_data", "session_id")
 
 
 # ---------------------------------------------------------------- current state

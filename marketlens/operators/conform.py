@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.ordering import numbered_rows
+
 
 def table_profile(tables: Mapping[str, DataFrame], keys: Mapping[str, str]) -> DataFrame:
     """Row count and highest key of each table, one row per table in ``keys``."""
@@ -72,9 +74,8 @@ def resolve_products(pairs: DataFrame, product: DataFrame) -> tuple[DataFrame, D
     ``product_id`` and ``is_new``, and the catalogue rows to append.
 
     Known pairs take the lowest id of their duplicates (an aggregate). New
-    ids are numbered in (customer_id, product_name) order in two levels: a
-    rank inside each merchant, plus a running total of the per-merchant new
-    counts, which orders one row per merchant rather than one per pair.
+    ids are numbered in (customer_id, product_name) order, in even chunks, so
+    a merchant with many new products is split.
     """
     wanted = pairs.select("customer_id", "product_name").filter(
         F.col("customer_id").isNotNull() & F.col("product_name").isNotNull()
@@ -86,16 +87,9 @@ def resolve_products(pairs: DataFrame, product: DataFrame) -> tuple[DataFrame, D
     old = found.filter(F.col("product_id").isNotNull()).withColumn("is_new", F.lit(False))
     new = found.filter(F.col("product_id").isNull()).drop("product_id")
     ceiling = F.coalesce(product.select(F.max("product_id")).scalar(), F.lit(0))
-    per_merchant = new.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("customer_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_merchant.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
-        "customer_id", "_before"
-    )
-    within = Window.partitionBy("customer_id").orderBy("product_name")
     numbered = (
-        new.withColumn("_rank", F.row_number().over(within))
-        .join(offsets, "customer_id")
-        .withColumn("product_id", (ceiling + F.col("_before") + F.col("_rank")).cast("bigint"))
+        numbered_rows(new, ["customer_id", "product_name"], "_number")
+        .withColumn("product_id", (ceiling + F.col("_number")).cast("bigint"))
         .select("customer_id", "product_name", "product_id", F.lit(True).alias("is_new"))
     )
     resolved = old.select("customer_id", "product_name", "product_id", "is_new").unionByName(numbered)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.operators.ordering import ordered_chunks
 from marketlens.sources.schemas import FLAT_EVENT
@@ -27,6 +28,10 @@ EVENT_COLUMNS = (
 )
 
 
+_TEXT_FIELDS = {f.name for f in FLAT_EVENT.fields if isinstance(f.dataType, T.StringType)}
+_LOOSE_EVENT = T.StructType([T.StructField(f.name, T.VariantType()) if f.name in _TEXT_FIELDS else f for f in FLAT_EVENT.fields])
+
+
 def parse_events(raw: DataFrame, with_arrival: bool = False) -> DataFrame:
     """Parse each message's JSON value into the typed event schema; fields
     missing, NULL or of the wrong type are NULL, ``timestamp`` is ISO text read
@@ -35,14 +40,19 @@ def parse_events(raw: DataFrame, with_arrival: bool = False) -> DataFrame:
     arrival = [F.col("timestamp").alias("arrival_time")] if with_arrival else []
     parsed = raw.select(
         "topic", "partition", "offset", *arrival,
-        F.from_json(F.col("value").cast("string"), FLAT_EVENT).alias("e"),
+        F.from_json(F.col("value").cast("string"), _LOOSE_EVENT).alias("e"),
     )
+
+    def typed(name: str) -> Column:
+        field = F.col(f"e.{name}")
+        if name in _TEXT_FIELDS:
+            # Read as text, a number or an object would become its JSON text.
+            field = F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
+        return (field.try_cast("timestamp") if name == "timestamp" else field).alias(name)
+
     return parsed.select(
         "topic", "partition", "offset", *(["arrival_time"] if with_arrival else []),
-        *[
-            (F.col("e.timestamp").try_cast("timestamp") if c == "timestamp" else F.col(f"e.{c}")).alias(c)
-            for c in EVENT_COLUMNS
-        ],
+        *map(typed, EVENT_COLUMNS),
     )
 
 
@@ -112,7 +122,9 @@ def _bounds() -> list[Column]:
 
 def _prepared(events: DataFrame, condition: Column, dedupe: bool) -> DataFrame:
     rows = events.filter(condition & F.col("timestamp").isNotNull())
-    return distinct_messages(rows) if dedupe and not events.isStreaming else rows
+    if not dedupe:
+        return rows
+    return rows.dropDuplicatesWithinWatermark(list(TRANSPORT_KEY)) if events.isStreaming else distinct_messages(rows)
 
 
 def windowed_transactions(events: DataFrame, size: str = "30 seconds", exact: bool = True,

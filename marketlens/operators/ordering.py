@@ -13,13 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.session import shared_dir
 
 
-def ordered_chunks(df: DataFrame, order: Sequence[str], chunks: int | None = None) -> DataFrame:
+def ordered_chunks(df: DataFrame, order: Sequence[str | Column], chunks: int | None = None) -> DataFrame:
     """``df`` with ``_chunk``: the index of the contiguous run of ``order``
     that each row falls in. Runs are cut at sampled range bounds, so they
     hold similar numbers of rows; equal ``order`` values share a run.
@@ -29,17 +29,39 @@ def ordered_chunks(df: DataFrame, order: Sequence[str], chunks: int | None = Non
     use (operators read it more than once) then sees the same chunks, and a
     lost executor is recovered from the checkpoint rather than by sampling
     the bounds again. ``chunks`` defaults to the larger of
-    ``spark.sql.shuffle.partitions`` and the input's partition count, which
-    follows the input's size (one partition per file split), so chunks stay
-    about one split in size however large the input grows.
+    ``spark.sql.shuffle.partitions`` and the number of input files, which grows
+    with the input, so chunks stay about one file in size.
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n = chunks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    n = chunks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), len(df.inputFiles()))
     chunked = df.repartitionByRange(n, *order).withColumn("_chunk", F.spark_partition_id())
     return chunked.checkpoint(eager=True)
 
 
+def numbered_rows(df: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+    """``df`` with ``name``: each row's number, from 1, in ``order``.
+
+    Rows are numbered within even chunks; only one row per chunk is ever put in
+    order in a single task.
+    """
+    chunked = ordered_chunks(df, order)
+    before = F.sum("_n").over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n")
+    offsets = chunked.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_n")).select("_chunk", before.alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_chunk").orderBy(*order))
+    return chunked.withColumn("_row", within).join(offsets, "_chunk").withColumn(name, F.col("_row") + F.col("_before")).drop("_chunk", "_row", "_before")
+
+
+def lookup(df: DataFrame, dim: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """Left join for a ``key`` that many rows of ``df`` lack.
+
+    Rows without a key match nothing, yet a plain join would send them all to
+    one task; here a hash of ``spread_by`` spreads them.
+    """
+    spare = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*spread_by), F.lit(1 << 20))).otherwise(F.lit(-1))
+    return df.withColumn("_spare", spare).join(dim.withColumn("_spare", F.lit(-1).cast("bigint")), [key, "_spare"], "left").drop("_spare")
+
+
 def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], salts: int = 32,
                 spread_by: Sequence[str] | None = None) -> DataFrame:
     """Inner equi-join for keys with few distinct values, where one value may

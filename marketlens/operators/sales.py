@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.money import TOTAL, exact_mean, half_up, mean_of
 from marketlens.functions.timeframe import Instant, days_before, instant, midnight, within_days
+from marketlens.operators.ordering import numbered_rows
 
 COMPLETED = "completed"
 
@@ -40,8 +41,10 @@ def between_dates(df: DataFrame, ts_col: str, start: Instant, end: Instant) -> D
     return df.filter(within_days(F.col(ts_col), start, end))
 
 
-def _lines_with_product(detail: DataFrame, product: DataFrame) -> DataFrame:
-    return detail.join(
+def _lines_of(orders: DataFrame, detail: DataFrame, product: DataFrame) -> DataFrame:
+    """The lines of ``orders`` with their products. Products come last, so only
+    the lines of these orders meet them."""
+    return orders.join(detail.select("transaction_id", "product_id", "quantity", "unit_price"), "transaction_id").join(
         product.select(
             "product_id",
             F.col("name").alias("product_name"),
@@ -76,8 +79,7 @@ def sales_lines(
     """One row per order line of orders placed since ``as_of``'s midnight minus
     ``days``, any status, joined to merchant and product (inner joins)."""
     orders = _orders_with_merchant(trailing(purchase, "transaction_date", as_of, days, "midnight"), merchant)
-    lines = _lines_with_product(detail.select("transaction_id", "product_id", "quantity", "unit_price"), product)
-    return orders.join(lines, "transaction_id").select(*SALES_LINE_COLUMNS)
+    return _lines_of(orders, detail, product).select(*SALES_LINE_COLUMNS)
 
 
 def joined_orders(purchase: DataFrame, merchant: DataFrame, detail: DataFrame, product: DataFrame) -> DataFrame:
@@ -90,10 +92,10 @@ def joined_orders(purchase: DataFrame, merchant: DataFrame, detail: DataFrame, p
     no key is hot (an order has a handful of lines).
     """
     orders = purchase.join(merchant.select("customer_id"), "customer_id", "left_semi")
-    lines = detail.select("transaction_id", "product_id").join(product.select("product_id"), "product_id", "left_semi")
     keep = [c for c in orders.columns if c != "transaction_id"]
     return (
-        orders.join(lines.select("transaction_id"), "transaction_id")
+        orders.join(detail.select("transaction_id", "product_id"), "transaction_id")
+        .join(product.select("product_id"), "product_id", "left_semi")
         .groupBy("transaction_id")
         .agg(*[F.any_value(c).alias(c) for c in keep], F.count(F.lit(1)).alias("line_count"))
     )
@@ -163,8 +165,7 @@ def completed_sales(
 ) -> DataFrame:
     """Completed order lines in a calendar range, with merchant and product details."""
     orders = _orders_with_merchant(completed_orders(purchase, start, end), merchant)
-    lines = _lines_with_product(detail.select("transaction_id", "product_id", "quantity", "unit_price"), product)
-    return orders.join(lines, "transaction_id").select(*COMPLETED_SALES_COLUMNS)
+    return _lines_of(orders, detail, product).select(*COMPLETED_SALES_COLUMNS)
 
 
 def sales_overview(orders: DataFrame) -> DataFrame:
@@ -201,11 +202,12 @@ def ranked(df: DataFrame, order: list[Column], k: int | None, columns: list[str]
 
     ``orderBy().limit(k)`` plans as a per-partition top-k and a merge of k
     rows per partition; only those k rows are then numbered, so no step
-    gathers the whole input in one task.
+    gathers the whole input in one task. Without ``k`` all rows are numbered,
+    in even runs of the order.
     """
-    top = df.orderBy(*order)
-    if k is not None:
-        top = top.limit(k)
+    if k is None:
+        return numbered_rows(df, order, "rank").select(F.col("rank").cast("int").alias("rank"), *columns).orderBy("rank")
+    top = df.orderBy(*order).limit(k)
     numbered = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return numbered.select("rank", *columns)
 

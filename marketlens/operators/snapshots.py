@@ -106,16 +106,17 @@ def read_snapshots(spark, target: str) -> DataFrame:
 
 def current_metrics(snapshots: DataFrame, prefix: str, as_of: Instant) -> DataFrame:
     """The latest snapshot of every key under ``prefix`` (newest window, then
-    newest write, then highest batch), served only if it has not expired at
-    ``as_of``; ``key`` is the metric key with the prefix stripped."""
-    under = snapshots.filter(F.col("metric_key").startswith(prefix))
+    newest write, then highest batch) of those written by ``as_of``, served only
+    if it has not expired then; ``key`` is the metric key with the prefix stripped."""
+    at = instant(as_of)
+    under = snapshots.filter(F.col("metric_key").startswith(prefix) & (F.col("written_at") <= at))
     latest = under.groupBy("metric_key").agg(
         F.max_by(
             F.struct("job", "batch_id", "value_json", "window_start", "written_at", "expires_at"),
             F.struct("window_start", "written_at", "batch_id", "job"),
         ).alias("s")
     )
-    return latest.filter(F.col("s.expires_at") > instant(as_of)).select(
+    return latest.filter(F.col("s.expires_at") > at).select(
         F.expr(f"substring(metric_key, {len(prefix) + 1})").alias("key"),
         "metric_key",
         F.col("s.job").alias("job"),

@@ -206,18 +206,15 @@ interest AS (
            AS interest
   FROM e JOIN pc USING (product_id) GROUP BY 1, 2 HAVING sum(CASE e.event_type WHEN 'product_view' THEN 1.0
            WHEN 'add_to_cart' THEN 3.0 ELSE -1.0 END) > 0),
-liked AS (SELECT * FROM interest
-          QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY interest DESC, category) <= 3),
 sold AS (
   SELECT d.product_id, sum(coalesce(d.quantity, 0)) AS units FROM purchase_detail d
   WHERE d.product_id IS NOT NULL
     AND d.transaction_id IN (SELECT transaction_id FROM purchase WHERE status = 'completed')
   GROUP BY 1),
-best AS (SELECT pc.category, s.product_id, s.units FROM sold s JOIN pc USING (product_id)
-         QUALIFY row_number() OVER (PARTITION BY pc.category ORDER BY s.units DESC, s.product_id) <= 20),
+best AS (SELECT pc.category, s.product_id, s.units FROM sold s JOIN pc USING (product_id)),
 cand AS (
   SELECT l.customer_id, b.product_id, b.category, CAST(l.interest * b.units AS DOUBLE) AS score
-  FROM liked l JOIN best b USING (category)
+  FROM interest l JOIN best b USING (category)
   WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.customer_id = l.customer_id AND e.product_id = b.product_id))
 SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS INTEGER)
          AS rank, product_id, category, score

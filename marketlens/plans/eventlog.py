@@ -7,9 +7,10 @@ report states what it returns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.functions.money import mean_sql
-from marketlens.functions.timeframe import latest_value
+from marketlens.functions.timeframe import day, latest_value
 from marketlens.operators import eventlog as ops
 from marketlens.session import ensure_utc, new_run_dir
 from marketlens.sources.tables import read_table
@@ -215,8 +216,15 @@ QUALIFY row_number() OVER (PARTITION BY {_CONTENT} ORDER BY processed_at, id) =
 
 
 def sessionize_events(spark: SparkSession, root: str) -> DataFrame:
-    """Customer sessions of the whole log, split at 30-minute gaps."""
-    return ops.sessionize_events(_log(spark, root), SESSION_GAP_MINUTES)
+    """Customer sessions of the whole log, split at 30-minute gaps. Those that
+    can no longer grow are appended to a session table under the shared folder."""
+    from marketlens.streaming.sessions import append_closed
+
+    log = _log(spark, root)
+    target = f"{new_run_dir(spark, 'sessions')}/customer_sessions"
+    sessions = ops.sessionize_events(log, SESSION_GAP_MINUTES).checkpoint()
+    append_closed(sessions, target, latest_value(log, "timestamp"), SESSION_GAP_MINUTES)
+    return sessions
 
 
 SESSIONIZE_EVENTS_SQL = f"""
@@ -241,7 +249,7 @@ FROM s GROUP BY customer_id, sn
 
 def session_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Sessions and mean session length per outcome."""
-    return ops.session_outcomes(sessionize_events(spark, root))
+    return ops.session_outcomes(ops.sessionize_events(_log(spark, root), SESSION_GAP_MINUTES))
 
 
 SESSION_OUTCOMES_SQL = f"""
@@ -251,20 +259,17 @@ FROM ({SESSIONIZE_EVENTS_SQL}) GROUP BY outcome
 
 
 def event_log_retention(spark: SparkSession, root: str) -> DataFrame:
-    """Apply a 7-day retention to a date-partitioned copy of the log.
+    """A version of the log, partitioned by date, that holds its last 7 days.
 
-    The log is first laid out as a table partitioned by event date (as the
-    event-log consumer writes it), then retention writes the kept dates as a
-    new version and the result is read back from it.
+    The bound is on the event time and reaches the scan; older rows are neither
+    shuffled nor written.
     """
-    from marketlens.plans.warehouse import apply_retention, write_event_log_version
+    from marketlens.plans.warehouse import read_event_log, write_event_log_version
 
     log = _log(spark, root)
-    as_of = latest_value(log, "timestamp")
-    base = new_run_dir(spark, "event-log")
-    first = write_event_log_version(log, f"{base}/v0")
-    kept = apply_retention(spark, first, f"{base}/v1", as_of, RETENTION_DAYS)
-    return kept
+    cutoff = F.date_sub(day(latest_value(log, "timestamp")), RETENTION_DAYS).cast("timestamp")
+    target = write_event_log_version(log.filter(F.col("timestamp") >= cutoff), f"{new_run_dir(spark, 'event-log')}/v1")
+    return read_event_log(spark, target).select(*ops.LOG_COLUMNS)
 
 
 EVENT_LOG_RETENTION_SQL = f"""

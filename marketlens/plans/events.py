@@ -40,7 +40,7 @@ def _dbl(name: str) -> str:
 
 
 def _str(name: str) -> str:
-    return f"json_extract_string(j, '$.{name}')"
+    return f"CASE WHEN json_type(j, '$.{name}') = 'VARCHAR' THEN json_extract_string(j, '$.{name}') END"
 
 
 _ITEMS = ("'[{\"product_name\": \"VARCHAR\", \"category\": \"VARCHAR\", \"quantity\": \"INTEGER\", "

@@ -21,15 +21,15 @@ from marketlens.sources.tables import read_table
 from marketlens.streaming.live_metrics import change_metric_snapshots, window_metric_snapshots
 
 
-def publish_all(spark: SparkSession, root: str, target: str) -> str:
-    """Publish change-feed and windowed snapshots to ``target``; returns the
+def publish_all(spark: SparkSession, root: str, target: str, feeds: tuple[str, ...] = ("changes", "events")) -> str:
+    """Publish the snapshots of the named feeds to ``target``; returns the
     serving instant (UTC text)."""
     ensure_utc(spark)
     feed = read_table(spark, root, "change_message")
     product = read_table(spark, root, "product")
     messages = read_table(spark, root, "event_message")
-    cdc_at = latest_value(feed, "timestamp")
-    events_at = latest_value(messages, "timestamp")
+    cdc_at = latest_value(feed, "timestamp") if "changes" in feeds else None
+    events_at = latest_value(messages, "timestamp") if "events" in feeds else None
     parts, cached = [], []
     if cdc_at is not None:
         changes = cdc.parse_changes(feed).persist()
@@ -54,9 +54,9 @@ def publish_all(spark: SparkSession, root: str, target: str) -> str:
     return max(x for x in (cdc_at, events_at, "0001-01-01 00:00:00") if x is not None)
 
 
-def _published(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
+def _published(spark: SparkSession, root: str, *feeds: str) -> tuple[DataFrame, str]:
     target = new_run_dir(spark, "metric_snapshots")
-    as_of = publish_all(spark, root, target)
+    as_of = publish_all(spark, root, target, feeds or ("changes", "events"))
     return snap.read_snapshots(spark, target), as_of
 
 
@@ -68,7 +68,7 @@ def publish_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def current_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The live behaviour snapshots (newest per event type) at serving time."""
-    snapshots, as_of = _published(spark, root)
+    snapshots, as_of = _published(spark, root, "events")
     return snap.current_metrics(snapshots, snap.BEHAVIOUR_PREFIX, as_of)
 
 
@@ -87,6 +87,6 @@ def current_product_metrics(spark: SparkSession, root: str) -> DataFrame:
 def category_totals(spark: SparkSession, root: str) -> DataFrame:
     """Sales and revenue per title-cased category from the change-feed
     product snapshots."""
-    snapshots, _ = _published(spark, root)
+    snapshots, _ = _published(spark, root, "changes")
     lists = snapshots.filter(F.col("metric_key") == snap.CDC_PRODUCTS_KEY)
     return snap.category_totals(lists)

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from marketlens.functions.timeframe import Instant, day, latest_value
 from marketlens.operators import eventlog as log_ops
@@ -20,7 +19,7 @@ from marketlens.operators import inventory as inv
 from marketlens.operators import sales as ops
 from marketlens.session import ensure_utc, new_run_dir
 from marketlens.sources.schemas import REALTIME_EVENT
-from marketlens.sources.sinks import write_partitioned
+from marketlens.sources.sinks import table_exists, write_partitioned
 from marketlens.sources.tables import read_table
 
 KPIS_SUMMARY = T.StructType([
@@ -60,11 +59,8 @@ def _columns_in_order(schema: T.StructType, partition: str | None) -> list[str]:
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition: str | None = None) -> str:
     """Create an empty Parquet table at ``path`` unless one is there already."""
-    try:
-        spark.read.schema(schema).parquet(path)
+    if table_exists(spark, path):
         return path
-    except AnalysisException:
-        pass
     empty = spark.createDataFrame([], schema).select(*_columns_in_order(schema, partition))
     writer = empty.write.mode("append")
     if partition:
@@ -184,17 +180,13 @@ def _store(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 def daily_kpi_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the six order-grain KPIs for the newest order's date into a fresh
-    KPI table under the shared folder, twice, and return the table.
-
-    The second run shows that a rerun for the same date replaces that date's
-    six rows instead of adding more.
-    """
+    KPI table under the shared folder, and return the table. A rerun for the
+    same date replaces that date's six rows."""
     purchase, merchant, detail, product = _store(spark, root, "purchase", "merchant", "purchase_detail", "product")
     as_of = latest_value(purchase, "transaction_date")
     period = ops.trailing(purchase, "transaction_date", as_of, 90, "midnight")
     orders = ops.joined_orders(period, merchant, detail, product)
     target = new_run_dir(spark, "kpis_summary")
-    load_daily_kpis(orders, target, as_of)
     return load_daily_kpis(orders, target, as_of)
 
 

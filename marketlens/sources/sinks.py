@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "append",
@@ -32,10 +31,16 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mod
     writer.partitionBy(*cols).parquet(path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``. A table that is there but cannot
+    be read still exists, so reading it fails instead of passing for empty."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The Parquet table at ``path`` with ``schema``, or no rows when a job has
     not written it yet (for instance because its input was empty)."""
-    try:
-        return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
-    except AnalysisException:
+    if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])

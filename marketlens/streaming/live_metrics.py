@@ -112,10 +112,11 @@ def run_windowed_metrics(stream: DataFrame, target: str, checkpoint: str, trigge
                          exact: bool = False) -> list[StreamingQuery]:
     """Three stateful update-mode queries (transactions, behaviour,
     categories) over 30-second event-time windows with a watermark; each
-    publishes its updated windows as snapshots. Rows for windows already
+    publishes its updated windows as snapshots. Messages delivered again
+    within the watermark count once. Rows for windows already
     closed by the watermark are dropped by Spark and counted in the query
     progress as ``numRowsDroppedByWatermark``."""
-    events = ev.with_event_time(ev.parse_events(stream), delay)
+    events = ev.with_event_time(ev.parse_events(stream), delay).dropDuplicatesWithinWatermark(list(ev.TRANSPORT_KEY))
     plans = {
         "transactions": ev.windowed_transactions(events, size, exact=exact, dedupe=False),
         "behaviour": ev.windowed_behavior(events, size, dedupe=False),

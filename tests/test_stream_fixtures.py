@@ -247,6 +247,6 @@ def test_windowed_metric_job_publishes_each_kind(spark, scratch_dir):
     assert ("window_metrics_behaviour", "metrics:behavior:search") in keys
     assert ("window_metrics_categories", "metrics:products:Toys") in keys
     latest = snap.current_metrics(snap.read_snapshots(spark, target), snap.WINDOW_TRANSACTIONS_KEY,
-                                  "2000-01-01 00:00:00").collect()
+                                  dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).collect()
     assert json.loads(latest[0].value_json)["total_revenue"] == 5.0
     assert progress_summary(queries)["input_rows"] == 12
