@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.components import connected_components
+from marketlens.llm.components import compact, connected_components
 from marketlens.llm.text_arrays import mixed, powers, shingle_sets
 from marketlens.session import shared_dir
 
@@ -121,7 +121,7 @@ def near_duplicates(
     # Buckets with several classes, and the sets of the classes in them.
     spread = chosen.select("id", F.col("n_shingles").cast("int").alias("n"), F.explode("bands").alias("bucket"))
     shared = spread.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("bucket")
-    members = spread.join(shared, "bucket").checkpoint()
+    members = compact(spread.join(shared, "bucket"))
     ids = members.select("id").distinct()
     sets = full_sets(texts.join(ids, "id", "left_semi"), words).checkpoint()
 
@@ -139,16 +139,16 @@ def near_duplicates(
         alike = F.least("n", "centre_n") * 100 >= F.greatest("n", "centre_n") * percent
         pairs = (current.join(centres, "bucket").where("label != centre_label").where(alike)
                  .select("centre", "id", "centre_label", "label").distinct())
-        links = confirmed(pairs, sets, percent).select("centre_label", "label").distinct().checkpoint()
+        links = compact(confirmed(pairs, sets, percent).select("centre_label", "label").distinct())
         if links.isEmpty():
             break
         joined = connected_components(links)
         if labels is None:
-            labels = joined.checkpoint()
+            labels = compact(joined)
         else:
             moved = joined.select(F.col("node").alias("component"), F.col("component").alias("to"))
-            labels = (labels.join(moved, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
-                      .unionByName(joined).groupBy("node").agg(F.min("component").alias("component")).checkpoint())
+            labels = compact(labels.join(moved, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
+                      .unionByName(joined).groupBy("node").agg(F.min("component").alias("component")))
         round_no += 1
 
     found = signed.select("id", "n_shingles", "set_key").join(classes, "set_key", "left")
