@@ -11,7 +11,8 @@ Documents with equal sets count as one class from the start, however many
 there are. Within a bucket each class is paired with one centre only, so pairs
 grow with the rows of a bucket, not with their square. Links are confirmed on
 the full sets. Buckets that still hold several components are paired anew
-around other centres until a round finds nothing to join.
+around other centres until a round finds nothing to join: in groups of thousands
+of texts that are all barely alike, a few links may be left at that point.
 """
 
 from __future__ import annotations
@@ -137,9 +138,11 @@ def near_duplicates(
                    .where("lo < hi").select("bucket", F.col("c.id").alias("centre"), F.col("c.n").alias("centre_n"), F.col("c.label").alias("centre_label")))
         # Sets that differ more in size cannot overlap enough.
         alike = F.least("n", "centre_n") * 100 >= F.greatest("n", "centre_n") * percent
-        pairs = (current.join(centres, "bucket").where("label != centre_label").where(alike)
-                 .select("centre", "id", "centre_label", "label").distinct())
-        links = compact(confirmed(pairs, sets, percent).select("centre_label", "label").distinct())
+        # A centre meets all others of its bucket now, so later rounds can do without it.
+        rest = compact(current.join(centres, "bucket").where("id != centre"))
+        members = rest.select("bucket", "id", "n")
+        pairs = rest.where("label != centre_label").where(alike).select("centre", "id", "centre_label", "label").distinct()
+        links = compact(confirmed(compact(pairs), sets, percent).select("centre_label", "label").distinct())
         if links.isEmpty():
             break
         joined = connected_components(links)
@@ -160,8 +163,12 @@ def near_duplicates(
                         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int, few: int = 50_000) -> DataFrame:
     """The rows of ``pairs`` (``centre``, ``id``, ...) whose full sets overlap enough."""
+    if pairs.count() <= few:
+        # At most twice as many ids: small enough to send to every task, and the other sets stay where they are.
+        used = pairs.select("id").unionByName(pairs.select(F.col("centre").alias("id"))).distinct()
+        sets = sets.join(F.broadcast(used), "id", "left_semi")
     left = sets.select(F.col("id").alias("centre"), F.col("shingles").alias("a"))
     right = sets.select("id", F.col("shingles").alias("b"))
     common = F.size(F.array_intersect("a", "b"))
