@@ -28,8 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """The component of every node of ``links``, a table of two id columns.
 
     Returns ``node`` and ``component``, the smallest id reachable. Links may
-    repeat, go either way or join a node with itself; rows with a null are
-    ignored; no links give no rows.
+    repeat and go either way. Rows with a null, or that join a node with itself,
+    are ignored; no links give no rows.
 
     Each round turns every node's larger neighbours, then its smaller ones,
     to the smallest node it knows of. That keeps components whole and ends in
@@ -38,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     shared_dir(links.sparkSession)
     a, b = (F.col(c) for c in links.columns[:2])
-    edges = links.where(a.isNotNull() & b.isNotNull()).select(
+    edges = links.where(a != b).select(
         F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).distinct()
     edges = compact(edges)
     while True:

@@ -2,7 +2,8 @@
 
 Trees split small samples of documents at random values of random statistics.
 A document that few splits set apart is unlike the rest. How unlike it may be is
-calibrated on labelled documents.
+calibrated on labelled documents. A fault that a large part of the corpus shares
+is not outlying, and needs a rule of its own.
 """
 
 from __future__ import annotations
