@@ -282,3 +282,50 @@ def closed_sessions(sessions: DataFrame, as_of: Instant, gap_minutes: int = 30)
         F.col("end_time") < instant(as_of) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
     )
 
+
+
+VIEW_STEP, CART_STEP, BUY_STEP = "v", "c", "t"
+
+
+def session_conversion_funnel(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per UTC date on which sessions start: all sessions, those with a product
+    view, a cart event or a transaction, and those with all three in this order
+    (``completed``), whatever lies between them.
+
+    A product view is a behaviour event that names a product.
+    """
+    step = (
+        F.when(_is(BEHAVIOUR) & F.col("product_id").isNotNull(), VIEW_STEP)
+        .when(_is(CART), CART_STEP).when(_is(TRANSACTION), BUY_STEP).otherwise("")
+    )
+    sessions = sessionize_events(log.withColumn("event_type", step), gap_minutes)
+    steps = sessions.select(F.to_date("start_time").alias("session_date"), F.array_join("pages", "").alias("_steps"))
+
+    def reached(pattern: str, name: str) -> Column:
+        return F.count_if(F.col("_steps").like(pattern)).alias(name)
+
+    return steps.groupBy("session_date").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        reached(f"%{VIEW_STEP}%", "viewed"), reached(f"%{CART_STEP}%", "carted"), reached(f"%{BUY_STEP}%", "purchased"),
+        reached(f"%{VIEW_STEP}%{CART_STEP}%{BUY_STEP}%", "completed"),
+    )
+
+
+def daily_history(log: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per UTC date: events, transactions, revenue, item revenue, distinct
+    customers, and the sessions and conversions that began on it. Events without
+    a time are one row without a date."""
+    def total(event_type: str) -> Column:
+        return F.coalesce(F.sum(F.when(_is(event_type), F.col("amount"))), F.lit(0)).cast(TOTAL)
+
+    days = log.groupBy(F.to_date("timestamp").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(_is(TRANSACTION)).alias("transactions"),
+        total(TRANSACTION).alias("revenue"),
+        total(ITEM).alias("item_revenue"),
+        F.countDistinct("customer_id").alias("customers"),
+    )
+    begun = sessions.groupBy(F.to_date("start_time").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("_sessions"), F.count_if(F.col("outcome") == "conversion").alias("_conversions"))
+    return days.join(begun, "event_date", "left").select(
+        *days.columns, F.coalesce("_sessions", F.lit(0)).alias("sessions"), F.coalesce("_conversions", F.lit(0)).alias("conversions"))

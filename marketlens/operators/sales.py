@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.money import TOTAL, exact_mean, half_up, mean_of
 from marketlens.functions.timeframe import Instant, days_before, instant, midnight, within_days
-from marketlens.operators.ordering import numbered_rows
+from marketlens.operators.ordering import lookup, numbered_rows
 
 COMPLETED = "completed"
 
@@ -262,3 +262,43 @@ def category_revenue_line_grain(lines: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(F.sum("total_amount").cast(TOTAL).alias("revenue"))
     )
+
+
+def sales_load_reconciliation(
+    purchase: DataFrame, merchant: DataFrame, detail: DataFrame, product: DataFrame, as_of: Instant, days: int = 90,
+) -> DataFrame:
+    """What ``sales_lines`` loads of each day's orders, and what it leaves out and why.
+
+    One row per order date and outcome, which is the first that holds:
+    ``no_order`` (lines whose order does not exist), ``no_date``,
+    ``no_merchant``, ``no_lines``, ``no_product`` (none of the lines has a known
+    product), ``partial`` (some have none) or ``loaded``. ``lines`` minus
+    ``lost_lines``, summed over all rows, is the number of rows loaded.
+
+    Lines of older orders are dropped before the rest meet the products.
+    """
+    start = midnight(as_of) - F.make_dt_interval(F.lit(days))
+    covered = F.col("transaction_date").isNull() | (F.col("transaction_date") >= start)
+    known = purchase.select("transaction_id", covered.alias("_covered"))
+    lines = detail.select("transaction_id", "product_id").join(known, "transaction_id", "left").filter(
+        F.coalesce(F.col("_covered"), F.lit(True)))
+    counted = lookup(lines, product.select("product_id", F.lit(1).alias("_found")), "product_id", ["transaction_id"]).groupBy(
+        "transaction_id").agg(F.count(F.lit(1)).alias("_lines"), F.count("_found").alias("_found"))
+    orders = lookup(
+        purchase.filter(covered).select("transaction_id", "transaction_date", "total_amount", "customer_id", F.lit(True).alias("_order")),
+        merchant.select("customer_id", F.lit(True).alias("_merchant")), "customer_id", ["transaction_id"])
+    outcome = (
+        F.when(F.col("_order").isNull(), "no_order").when(F.col("transaction_date").isNull(), "no_date")
+        .when(F.col("_merchant").isNull(), "no_merchant").when(F.col("_lines").isNull(), "no_lines")
+        .when(F.col("_found") == 0, "no_product").when(F.col("_found") < F.col("_lines"), "partial").otherwise("loaded")
+    )
+    loaded = F.when(F.col("outcome").isin("partial", "loaded"), F.col("_found")).otherwise(0)
+    return (
+        orders.join(counted, "transaction_id", "full").withColumn("outcome", outcome)
+        .groupBy(F.to_date("transaction_date").alias("order_date"), "outcome").agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.coalesce(F.sum("total_amount"), F.lit(0)).cast(TOTAL).alias("order_amount"),
+            F.coalesce(F.sum("_lines"), F.lit(0)).alias("lines"),
+            F.coalesce(F.sum(F.col("_lines") - loaded), F.lit(0)).alias("lost_lines"),
+        )
+    )

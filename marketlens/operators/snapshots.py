@@ -104,6 +104,19 @@ def read_snapshots(spark, target: str) -> DataFrame:
     return read_or_empty(spark, target, SNAPSHOT)
 
 
+def expire_snapshots(spark, source: str, target: str, as_of: Instant) -> DataFrame:
+    """Write the snapshots at ``source`` that outlive ``as_of`` as the store's new
+    version at ``target``, and return it.
+
+    A snapshot whose ``expires_at`` has come is gone, even the newest of its
+    key. The old version is left to whoever made it, so a run that fails half
+    way loses nothing.
+    """
+    live = read_snapshots(spark, source).filter(F.col("expires_at") > instant(as_of))
+    write_partitioned(live, target, ["job", "batch_id"], "errorifexists")
+    return read_snapshots(spark, target)
+
+
 def current_metrics(snapshots: DataFrame, prefix: str, as_of: Instant) -> DataFrame:
     """The latest snapshot of every key under ``prefix`` (newest window, then
     newest write, then highest batch) of those written by ``as_of``, served only

@@ -258,6 +258,36 @@ FROM ({SESSIONIZE_EVENTS_SQL}) GROUP BY outcome
 """
 
 
+def session_conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, sessions that reach a product view, a cart event and a transaction."""
+    return ops.session_conversion_funnel(_log(spark, root), SESSION_GAP_MINUTES)
+
+
+SESSION_CONVERSION_FUNNEL_SQL = f"""
+WITH e AS (
+  SELECT customer_id, id, epoch_us(timestamp) AS us,
+         CASE WHEN event_type = 'user_behavior' AND product_id IS NOT NULL THEN 1
+              WHEN event_type = 'cart_event' THEN 2 WHEN event_type = 'transaction' THEN 3 END AS step
+  FROM realtime_event WHERE customer_id IS NOT NULL),
+f AS (
+  SELECT *, row_number() OVER w AS n,
+         CASE WHEN us - lag(us) OVER w <= {SESSION_GAP_MINUTES} * 60 * 1000000 THEN 0 ELSE 1 END AS new
+  FROM e WINDOW w AS (PARTITION BY customer_id ORDER BY us, id)),
+s AS (SELECT *, sum(new) OVER (PARTITION BY customer_id ORDER BY n) AS sn FROM f),
+ends AS (
+  SELECT customer_id, sn, min(us) AS start, min(n) FILTER (WHERE step = 1) AS first_view,
+         max(n) FILTER (WHERE step = 3) AS last_buy, coalesce(bool_or(step = 2), false) AS carted
+  FROM s GROUP BY 1, 2),
+done AS (
+  SELECT DISTINCT customer_id, sn FROM s JOIN ends USING (customer_id, sn)
+  WHERE step = 2 AND n > first_view AND n < last_buy)
+SELECT CAST(make_timestamp(start) AS DATE) AS session_date, count(*) AS sessions,
+       count(first_view) AS viewed, count(*) FILTER (WHERE carted) AS carted, count(last_buy) AS purchased,
+       count(*) FILTER (WHERE (customer_id, sn) IN (SELECT (customer_id, sn) FROM done)) AS completed
+FROM ends GROUP BY 1
+"""
+
+
 def event_log_retention(spark: SparkSession, root: str) -> DataFrame:
     """A version of the log, partitioned by date, that holds its last 7 days.
 

@@ -90,3 +90,22 @@ def category_totals(spark: SparkSession, root: str) -> DataFrame:
     snapshots, _ = _published(spark, root, "changes")
     lists = snapshots.filter(F.col("metric_key") == snap.CDC_PRODUCTS_KEY)
     return snap.category_totals(lists)
+
+
+def expire_metric_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Store a snapshot of every 30-second window's event counts, then drop those
+    whose hour is over at the feed's newest broker time; returns what is left."""
+    ensure_utc(spark)
+    messages = read_table(spark, root, "event_message")
+    events = ev.distinct_messages(ev.parse_events(messages)).checkpoint()
+    counts = ev.windowed_transactions(events, dedupe=False).select(
+        "window_start", "window_end", F.lit(snap.WINDOW_TRANSACTIONS_KEY).alias("key"), F.col("transaction_count").alias("event_count"),
+    ).unionByName(ev.windowed_behavior(events, dedupe=False).select(
+        "window_start", "window_end", F.concat(F.lit(snap.BEHAVIOUR_PREFIX), "event_type").alias("key"), "event_count"))
+    rows = snap.snapshot_rows(
+        counts, F.col("key"), ["event_count"], "window_counts", 0, F.col("window_end"), snap.WINDOW_TTL_SECONDS, F.col("window_start"))
+    base = new_run_dir(spark, "metric_snapshots")
+    snap.publish_metrics(rows, f"{base}/v1")
+    kept = snap.expire_snapshots(spark, f"{base}/v1", f"{base}/v2", latest_value(messages, "timestamp"))
+    return kept.select("metric_key", "window_start", "written_at", "expires_at",
+                       F.get_json_object("value_json", "$.event_count").cast("bigint").alias("event_count"))

@@ -202,3 +202,33 @@ def inventory_status_load(spark: SparkSession, root: str) -> DataFrame:
     """Classify all stock rows into a fresh inventory status table and return it."""
     (stock,) = _store(spark, root, "stock")
     return load_inventory_status(stock, new_run_dir(spark, "inventory_status"))
+
+
+def sales_load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """What the trailing-90-day sales load leaves out, per order date and reason."""
+    purchase, merchant, detail, product = _store(spark, root, "purchase", "merchant", "purchase_detail", "product")
+    return ops.sales_load_reconciliation(purchase, merchant, detail, product, latest_value(purchase, "transaction_date"))
+
+
+SALES_LOAD_RECONCILIATION_SQL = """
+WITH o AS (
+  SELECT * FROM purchase WHERE transaction_date IS NULL
+    OR transaction_date >= date_trunc('day', (SELECT max(transaction_date) FROM purchase)) - INTERVAL 90 DAY),
+l AS (
+  SELECT transaction_id, count(*) AS n,
+         count(*) FILTER (WHERE product_id IN (SELECT product_id FROM product)) AS found
+  FROM purchase_detail GROUP BY 1),
+r AS (
+  SELECT CAST(transaction_date AS DATE) AS order_date, total_amount, coalesce(n, 0) AS n, coalesce(found, 0) AS found,
+         CASE WHEN transaction_date IS NULL THEN 'no_date'
+              WHEN customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM merchant) THEN 'no_merchant'
+              WHEN n IS NULL THEN 'no_lines' WHEN found = 0 THEN 'no_product'
+              WHEN found < n THEN 'partial' ELSE 'loaded' END AS outcome
+  FROM o LEFT JOIN l USING (transaction_id)
+  UNION ALL
+  SELECT NULL, NULL, n, 0, 'no_order' FROM l WHERE transaction_id NOT IN (SELECT transaction_id FROM purchase))
+SELECT order_date, outcome, count(*) AS orders, CAST(coalesce(sum(total_amount), 0) AS DECIMAL(22,2)) AS order_amount,
+       CAST(sum(n) AS BIGINT) AS lines,
+       CAST(sum(CASE WHEN outcome IN ('partial', 'loaded') THEN n - found ELSE n END) AS BIGINT) AS lost_lines
+FROM r GROUP BY 1, 2
+"""

@@ -24,6 +24,7 @@ CASES = [
     (plans.dedupe_event_log, plans.DEDUPE_EVENT_LOG_SQL),
     (plans.sessionize_events, plans.SESSIONIZE_EVENTS_SQL),
     (plans.session_outcomes, plans.SESSION_OUTCOMES_SQL),
+    (plans.session_conversion_funnel, plans.SESSION_CONVERSION_FUNNEL_SQL),
     (plans.event_log_retention, plans.EVENT_LOG_RETENTION_SQL),
 ]
 
