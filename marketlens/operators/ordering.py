@@ -52,6 +52,22 @@ def numbered_rows(df: DataFrame, order: Sequence[str | Column], name: str) -> Da
     return chunked.withColumn("_row", within).join(offsets, "_chunk").withColumn(name, F.col("_row") + F.col("_before")).drop("_chunk", "_row", "_before")
 
 
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Sequence[str], name: str) -> DataFrame:
+    """``df`` with ``name``: the ``value`` columns, as a struct, of the row before in
+    ``order`` among those of equal ``keys``; NULL for the first one.
+
+    A key's rows are ordered within even chunks, and one row per key and chunk
+    links each chunk to the one before.
+    """
+    chunked = ordered_chunks(df, [*keys, *order])
+    own = F.struct(*value)
+    last = chunked.groupBy(*keys, "_chunk").agg(F.max_by(own, F.struct(*order)).alias("_last"))
+    before = last.select(*keys, "_chunk", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_chunk")).alias("_before"))
+    within = F.lag(own).over(Window.partitionBy(*keys, "_chunk").orderBy(*order))
+    return (chunked.withColumn("_within", within).join(before, [*keys, "_chunk"])
+            .withColumn(name, F.coalesce("_within", "_before")).drop("_chunk", "_within", "_before"))
+
+
 def lookup(df: DataFrame, dim: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
     """Left join for a ``key`` that many rows of ``df`` lack.
 
