@@ -92,6 +92,13 @@ def list_snapshot(metrics: DataFrame, key: str, values: Sequence[str], job: str,
     )
 
 
+def newest_windows(rows: DataFrame) -> DataFrame:
+    """Only the row of the newest window of each key, which is all that readers are served."""
+    rest = [f.name for f in SNAPSHOT.fields if f.name != "metric_key"]
+    newest = rows.groupBy("metric_key").agg(F.max_by(F.struct(*rest), "window_start").alias("_row"))
+    return newest.select("metric_key", "_row.*")
+
+
 def publish_metrics(rows: DataFrame, target: str) -> None:
     """Write snapshot rows as their (job, batch_id) partitions, replacing any
     earlier write of the same batch and leaving every other batch alone."""

@@ -9,6 +9,9 @@ served as of the later of the two instants, the moment both are fresh.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,78 +21,81 @@ from marketlens.operators import events as ev
 from marketlens.operators import snapshots as snap
 from marketlens.session import ensure_utc, new_run_dir
 from marketlens.sources.tables import read_table
-from marketlens.streaming.live_metrics import change_metric_snapshots, window_metric_snapshots
+from marketlens.streaming.live_metrics import KINDS, change_metric_snapshots, window_metric_snapshots
+
+WINDOWED = {"transactions": ev.windowed_transactions, "behaviour": ev.windowed_behavior, "categories": ev.windowed_categories}
 
 
-def publish_all(spark: SparkSession, root: str, target: str, feeds: tuple[str, ...] = ("changes", "events")) -> str:
-    """Publish the snapshots of the named feeds to ``target``; returns the
-    serving instant (UTC text)."""
+def publish_all(spark: SparkSession, root: str, target: str, feeds: Sequence[str] = ("changes", "events"),
+                kinds: Sequence[str] = KINDS, all_windows: bool = True) -> str:
+    """Publish the snapshots of the named feeds and kinds to ``target``, of past
+    windows too unless ``all_windows`` is off; returns the serving instant (UTC
+    text)."""
     ensure_utc(spark)
-    feed = read_table(spark, root, "change_message")
-    product = read_table(spark, root, "product")
-    messages = read_table(spark, root, "event_message")
-    cdc_at = latest_value(feed, "timestamp") if "changes" in feeds else None
-    events_at = latest_value(messages, "timestamp") if "events" in feeds else None
+    cdc_at = events_at = None
     parts, cached = [], []
-    if cdc_at is not None:
-        changes = cdc.parse_changes(feed).persist()
-        cached.append(changes)
-        parts.append(change_metric_snapshots(changes, product, 0, cdc_at))
-    if events_at is not None:
-        events = ev.distinct_messages(ev.parse_events(messages)).persist()
-        cached.append(events)
-        parts.append(window_metric_snapshots(
-            0, events_at,
-            transactions=ev.windowed_transactions(events, dedupe=False),
-            behaviour=ev.windowed_behavior(events, dedupe=False),
-            categories=ev.windowed_categories(events, dedupe=False),
-        ))
+
+    def shared(df: DataFrame) -> DataFrame:
+        """``df``, kept in memory if several metrics read it."""
+        if len(kinds) > 1:
+            cached.append(df.persist())
+        return df
+
+    if "changes" in feeds:
+        feed = read_table(spark, root, "change_message")
+        if (cdc_at := latest_value(feed, "timestamp")) is not None:
+            parts.append(change_metric_snapshots(
+                shared(cdc.parse_changes(feed)), read_table(spark, root, "product"), 0, cdc_at, kinds))
+    if "events" in feeds:
+        messages = read_table(spark, root, "event_message")
+        if (events_at := latest_value(messages, "timestamp")) is not None:
+            events = shared(ev.distinct_messages(ev.parse_events(messages)))
+            windows = window_metric_snapshots(0, events_at, **{kind: WINDOWED[kind](events, dedupe=False) for kind in kinds})
+            parts.append(windows if all_windows else snap.newest_windows(windows))
     try:
         if parts:
-            rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-            snap.publish_metrics(rows, target)
+            snap.publish_metrics(reduce(DataFrame.unionByName, parts), target)
     finally:
         for df in cached:
             df.unpersist()
     return max(x for x in (cdc_at, events_at, "0001-01-01 00:00:00") if x is not None)
 
 
-def _published(spark: SparkSession, root: str, *feeds: str) -> tuple[DataFrame, str]:
+def _served(spark: SparkSession, root: str, kind: str, *feeds: str) -> tuple[DataFrame, str]:
+    """Snapshots of one kind as a reader finds them, and the serving instant."""
     target = new_run_dir(spark, "metric_snapshots")
-    as_of = publish_all(spark, root, target, feeds or ("changes", "events"))
+    as_of = publish_all(spark, root, target, feeds, [kind], all_windows=False)
     return snap.read_snapshots(spark, target), as_of
 
 
 def publish_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The snapshot table after publishing both feeds' metrics."""
-    snapshots, _ = _published(spark, root)
-    return snapshots
+    target = new_run_dir(spark, "metric_snapshots")
+    publish_all(spark, root, target)
+    return snap.read_snapshots(spark, target)
 
 
 def current_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The live behaviour snapshots (newest per event type) at serving time."""
-    snapshots, as_of = _published(spark, root, "events")
+    snapshots, as_of = _served(spark, root, "behaviour", "events")
     return snap.current_metrics(snapshots, snap.BEHAVIOUR_PREFIX, as_of)
 
 
 def current_transaction_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The transaction figures a dashboard shows at serving time."""
-    snapshots, as_of = _published(spark, root)
-    return snap.current_transaction_metrics(snapshots, as_of)
+    return snap.current_transaction_metrics(*_served(spark, root, "transactions", "changes", "events"))
 
 
 def current_product_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The category figures a dashboard shows at serving time."""
-    snapshots, as_of = _published(spark, root)
-    return snap.current_product_metrics(snapshots, as_of)
+    return snap.current_product_metrics(*_served(spark, root, "categories", "changes", "events"))
 
 
 def category_totals(spark: SparkSession, root: str) -> DataFrame:
     """Sales and revenue per title-cased category from the change-feed
     product snapshots."""
-    snapshots, _ = _published(spark, root, "changes")
-    lists = snapshots.filter(F.col("metric_key") == snap.CDC_PRODUCTS_KEY)
-    return snap.category_totals(lists)
+    snapshots, _ = _served(spark, root, "categories", "changes")
+    return snap.category_totals(snapshots.filter(F.col("metric_key") == snap.CDC_PRODUCTS_KEY))
 
 
 def expire_metric_snapshots(spark: SparkSession, root: str) -> DataFrame:

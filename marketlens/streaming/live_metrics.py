@@ -9,6 +9,9 @@ replayed batch overwrites its own snapshot partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,42 +23,46 @@ from marketlens.operators import snapshots as snap
 
 CHANGE_JOB = "change_metrics"
 WINDOW_JOB = "window_metrics"
+KINDS = ("transactions", "behaviour", "categories")
 TRANSACTION_VALUES = (
     "total_transactions", "total_revenue", "avg_amount", "max_transaction", "min_transaction",
     "unique_customers",
 )
 
 
-def change_metric_snapshots(changes: DataFrame, product: DataFrame, batch_id: int, written_at: Instant) -> DataFrame:
+def change_metric_snapshots(changes: DataFrame, product: DataFrame, batch_id: int, written_at: Instant,
+                            kinds: Sequence[str] = KINDS) -> DataFrame:
     """Snapshot rows for one batch of parsed change messages (``parse_changes``
     output): the transaction figures with the payment-method histogram, the
-    category list, and one row per behaviour event type. Empty parts give no
-    rows. The three parts read ``changes`` three times, so callers persist it."""
-    typed = cdc.typed_transactions(changes)
-    methods = cdc.payment_method_counts(typed).agg(
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct("payment_method", "changes")))).alias(
-            "payment_methods")
-    )
-    metrics = cdc.change_transaction_metrics(typed)
-    tx = metrics.unionByName(methods, allowMissingColumns=True).agg(
-        *[F.max(c).alias(c) for c in TRANSACTION_VALUES],
-        F.first("payment_methods", ignorenulls=True).alias("payment_methods"),
-    ).filter(F.col("total_transactions").isNotNull())
-    tx_rows = snap.snapshot_rows(
-        tx, F.lit(snap.CDC_TRANSACTIONS_KEY), [*TRANSACTION_VALUES, "payment_methods"], CHANGE_JOB, batch_id,
-        written_at, snap.CDC_TTL_SECONDS,
-    )
-    categories = cdc.change_category_sales(cdc.line_changes(changes), product)
-    product_rows = snap.list_snapshot(
-        categories, snap.CDC_PRODUCTS_KEY, ["category", "product_sales", "category_revenue"], CHANGE_JOB,
-        batch_id, written_at, snap.CDC_TTL_SECONDS,
-    )
-    behaviour = cdc.change_behavior_counts(changes)
-    behaviour_rows = snap.snapshot_rows(
-        behaviour, F.concat(F.lit(snap.BEHAVIOUR_PREFIX), F.col("event_type")), ["event_type", "event_count"],
-        CHANGE_JOB, batch_id, written_at, snap.CDC_TTL_SECONDS,
-    )
-    return tx_rows.unionByName(product_rows).unionByName(behaviour_rows)
+    category list, and one row per behaviour event type, or those of them that
+    ``kinds`` names. Empty parts give no rows. Each part reads ``changes``, so
+    callers that want several persist it."""
+    parts = []
+    if "transactions" in kinds:
+        typed = cdc.typed_transactions(changes)
+        methods = cdc.payment_method_counts(typed).agg(
+            F.map_from_entries(F.sort_array(F.collect_list(F.struct("payment_method", "changes")))).alias(
+                "payment_methods")
+        )
+        tx = cdc.change_transaction_metrics(typed).unionByName(methods, allowMissingColumns=True).agg(
+            *[F.max(c).alias(c) for c in TRANSACTION_VALUES],
+            F.first("payment_methods", ignorenulls=True).alias("payment_methods"),
+        ).filter(F.col("total_transactions").isNotNull())
+        parts.append(snap.snapshot_rows(
+            tx, F.lit(snap.CDC_TRANSACTIONS_KEY), [*TRANSACTION_VALUES, "payment_methods"], CHANGE_JOB, batch_id,
+            written_at, snap.CDC_TTL_SECONDS,
+        ))
+    if "categories" in kinds:
+        parts.append(snap.list_snapshot(
+            cdc.change_category_sales(cdc.line_changes(changes), product), snap.CDC_PRODUCTS_KEY,
+            ["category", "product_sales", "category_revenue"], CHANGE_JOB, batch_id, written_at, snap.CDC_TTL_SECONDS,
+        ))
+    if "behaviour" in kinds:
+        parts.append(snap.snapshot_rows(
+            cdc.change_behavior_counts(changes), F.concat(F.lit(snap.BEHAVIOUR_PREFIX), F.col("event_type")),
+            ["event_type", "event_count"], CHANGE_JOB, batch_id, written_at, snap.CDC_TTL_SECONDS,
+        ))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def window_metric_snapshots(batch_id: int, written_at: Instant, transactions: DataFrame | None = None,
@@ -83,10 +90,7 @@ def window_metric_snapshots(batch_id: int, written_at: Instant, transactions: Da
              "unique_customers", "unique_products"],
             WINDOW_JOB, batch_id, written_at, snap.WINDOW_TTL_SECONDS, F.col("window_start"),
         ))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def run_change_metrics(stream: DataFrame, product: DataFrame, target: str, checkpoint: str,
