@@ -83,8 +83,9 @@ def buyer_segments(purchase: DataFrame, k: int = 3, max_rounds: int = 100) -> Da
 
     A buyer's position is the logarithm of both figures, each scaled to mean 0
     and deviation 1 over all buyers. Groups are found by k-means: the first
-    centres are buyers far from each other, then centres move to the means of
-    their groups until they rest. A group left without buyers restarts at the
+    centres are the means of ``k`` equal shares of the buyers, from those who buy
+    least to those who buy most, then centres move to the means of their groups
+    until they move by less than a thousandth. A group left without buyers restarts at the
     buyer farthest from all centres, so there are ``k`` groups wherever there
     are ``k`` different positions. ``segment`` counts from 0 by ascending mean
     spend per order.
@@ -111,13 +112,16 @@ def buyer_segments(purchase: DataFrame, k: int = 3, max_rounds: int = 100) -> Da
         row = placed.agg(F.max(F.struct(_nearest(centres)["d"].alias("d"), "_x", "_y")).alias("m")).first()["m"]
         return (row["_x"], row["_y"]) if row is not None and row["d"] > 0 else None
 
-    first = placed.agg(F.min(F.struct("_x", "_y")).alias("m")).first()["m"]
-    centres = [] if first is None else [(first["_x"], first["_y"])]
+    along = F.col("_x") + F.col("_y")
+    cuts = placed.agg(F.percentile_approx(along, [i / k for i in range(1, k)] or [1.0]).alias("c")).first()["c"] or []
+    share = sum((F.when(along > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    means = placed.groupBy(share.alias("share")).agg(F.avg("_x").alias("x"), F.avg("_y").alias("y")).orderBy("share").collect()
+    centres = [(row["x"], row["y"]) for row in means]
     while 0 < len(centres) < k and (new := farthest(centres)) is not None:
         centres.append(new)
 
     order: list[int] = []
-    for _ in range(max_rounds if centres else 0):
+    for rounds_left in reversed(range(max_rounds if centres else 0)):
         groups = placed.groupBy(_nearest(centres)["i"].alias("i")).agg(
             F.avg("_x").alias("x"), F.avg("_y").alias("y"), F.avg("avg_order_value").alias("spend")).collect()
         order = [row["i"] for row in sorted(groups, key=lambda row: (row["spend"], row["i"]))]
@@ -126,7 +130,7 @@ def buyer_segments(purchase: DataFrame, k: int = 3, max_rounds: int = 100) -> Da
         for i, centre in enumerate(after):
             if centre is None:
                 after[i] = farthest([c for c in after if c is not None]) or centres[i]
-        if max(math.dist(a, b) for a, b in zip(centres, after, strict=True)) < 1e-9:
+        if not rounds_left or max(math.dist(a, b) for a, b in zip(centres, after, strict=True)) < 1e-3:
             break
         centres = after
 
