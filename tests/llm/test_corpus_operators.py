@@ -64,6 +64,18 @@ def test_neighbours_are_near_exact_and_ties_go_to_smaller_ids(spark):
     assert len(got) == 12 and hits >= 0.9 * 60
 
 
+def test_vectors_outside_tight_groups_have_all_their_neighbours(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(1500, 64))
+    vectors[:900] = vectors[rng.integers(0, 9, 900)] + rng.normal(size=(900, 64)) / 1000
+    vectors[1480:] *= 10
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got: dict[int, list] = {}
+    for r in neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 19, block_rows=400, query_rows=30).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got == {q: [int(i) for i in np.argsort(np.linalg.norm(vectors - vectors[q], axis=1)) if i != q][:10] for q in range(19, 1500, 20)}
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # Made-up chat turns: 2 begins 1, 3 equals 1, 4 differs in its first turn.
     turns = {1: "abc", 2: "ab", 3: "abc", 4: "xbc", 5: "b"}
