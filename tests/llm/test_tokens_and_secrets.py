@@ -1,9 +1,11 @@
 """Byte-pair encoding against tiktoken, and credentials in nested encodings."""
 
 import base64
+import bz2
 import gzip
 import os
 import urllib.parse
+import zlib
 
 import numpy as np
 import pytest
@@ -68,6 +70,47 @@ def test_secrets_are_found_where_they_lie(hidden, layer):
     assert secrets.redact(text, found).startswith("é before [REDACTED]")
 
 
+def _wrapped(data: bytes, width: int = 76, gap: str = "\n") -> str:
+    text = _b64(data)
+    return gap.join(text[i : i + width] for i in range(0, len(text), width))
+
+
+NOISE = " ".join(str(i * i) for i in range(3000)).encode()
+
+
+@pytest.mark.parametrize("hidden", [
+    _wrapped(gzip.compress(NOISE + SECRET.encode())),
+    _wrapped(bz2.compress(NOISE + SECRET.encode()), 64, "\r\n    "),
+    _b64(gzip.compress(NOISE) + gzip.compress(SECRET.encode())),
+    _b64(gzip.compress(zlib.compress(NOISE + SECRET.encode()))),
+    _wrapped(b"x" * 50 + b" " + SECRET.encode()),
+])
+def test_encoded_data_is_read_as_a_whole(hidden):
+    found, partly = secrets.find_secrets(f"before {hidden} after")
+    assert [f[0] for f in found] == ["assign"] and partly == 0
+
+
+def test_long_data_is_read_to_its_end(monkeypatch):
+    monkeypatch.setattr(secrets, "PIECE", 5000)
+    monkeypatch.setattr(secrets, "OVERLAP", 500)
+    for secret in (SECRET, _b64(gzip.compress(NOISE + SECRET.encode()))):
+        for shift in range(0, 5000, 701):
+            found, partly = secrets.find_secrets(_b64(gzip.compress(b"a, " * 9000 + b"z" * shift + b" " + secret.encode() + b" c, " * 3000)))
+            assert [f[0] for f in found] == ["assign"] and partly == 0
+
+
+def test_the_line_after_encoded_data_stays():
+    for n in range(1, 4):
+        text = _b64(gzip.compress(SECRET.encode() + b"." * n)).rstrip("=") + "\nThen more"
+        assert secrets.redact(text, secrets.find_secrets(text)[0]).endswith("]\nThen more")
+
+
+def test_data_that_breaks_off_is_counted_and_hidden(spark):
+    broken = _b64(gzip.compress(NOISE)[:-400])
+    assert secrets.find_secrets(broken) == ([], 1)
+    assert secrets.redact_secrets(documents(spark, [f"see {broken} there"])).first()["text"] == "see [REDACTED] there"
+
+
 def test_plain_findings_are_leftmost_and_do_not_overlap():
     text = 'token: "abc" api-key=x APIKEY="abcdef" AKIA1234 AKIA' + "A1" * 9 + " " + "0f" * 12 + " " + "0f" * 11
     assert [(k, text[a:b]) for k, a, b, _ in secrets.find_secrets(text)[0]] == [
