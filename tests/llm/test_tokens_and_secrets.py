@@ -84,6 +84,11 @@ NOISE = " ".join(str(i * i) for i in range(3000)).encode()
     _b64(gzip.compress(NOISE) + gzip.compress(SECRET.encode())),
     _b64(gzip.compress(zlib.compress(NOISE + SECRET.encode()))),
     _wrapped(b"x" * 50 + b" " + SECRET.encode()),
+    _b64(f"\ufeff{SECRET}\u00a0\f"),
+    _b64(SECRET.encode("utf-16")),
+    _b64(SECRET.encode("utf-16-be")),
+    "https://host.example/reset/" + _b64(SECRET),
+    "https://host.example/a-reset_" + _b64(gzip.compress(SECRET.encode())),
 ])
 def test_encoded_data_is_read_as_a_whole(hidden):
     found, partly = secrets.find_secrets(f"before {hidden} after")
