@@ -8,11 +8,11 @@ densification), so short texts get full signatures too. Signatures are cut into
 bands; documents that agree on a whole band meet in a bucket.
 
 Documents with equal sets count as one class from the start, however many
-there are. Within a bucket each class is paired with one centre only, so pairs
-grow with the rows of a bucket, not with their square. Links are confirmed on
-the full sets. Buckets that still hold several components are paired anew
-around other centres until a round finds nothing to join: in groups of thousands
-of texts that are all barely alike, a few links may be left at that point.
+there are. Within a bucket each class is first paired with one centre only, which
+joins most of what belongs together. Links are confirmed on the full sets.
+Buckets that still hold several components are paired anew around more and more
+other centres, until every two members of a bucket are in one component or have
+been compared. Only texts that are barely not alike enough cost many pairs.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ from marketlens.llm.components import compact, connected_components
 from marketlens.llm.text_arrays import mixed, powers, shingle_sets
 from marketlens.session import shared_dir
 
+#: Each round after the first takes so many times the centres of the one before.
+MORE_CENTRES = 8
+
 _ROW_STEP = np.uint64(0xD1342543DE82EF95)
 
 
@@ -131,20 +134,31 @@ def near_duplicates(
         current = members.withColumn("label", F.col("id")) if labels is None else (
             members.join(labels, members.id == labels.node, "left")
             .select("bucket", "id", "n", F.coalesce("component", "id").alias("label")))
-        # The first centre is the smallest id, which most buckets of a group share; later ones vary by round.
-        order = F.col("id") if round_no == 0 else F.xxhash64("id", F.lit(round_no))
-        centres = (current.groupBy("bucket")
-                   .agg(F.min(F.struct(order.alias("order"), "id", "n", "label")).alias("c"), F.min("label").alias("lo"), F.max("label").alias("hi"))
-                   .where("lo < hi").select("bucket", F.col("c.id").alias("centre"), F.col("c.n").alias("centre_n"), F.col("c.label").alias("centre_label")))
+        if round_no == 0:
+            # The smallest id, which most buckets of a group share.
+            mixed_buckets = current.groupBy("bucket").agg(F.min("id").alias("first"), F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo < hi")
+            is_centre = F.col("id") == F.col("first")
+        else:
+            # The largest component of a bucket needs no centres, as it meets those of all others.
+            parts = current.groupBy("bucket", "label").agg(F.count("*").alias("size"))
+            mixed_buckets = (parts.groupBy("bucket").agg(F.max(F.struct("size", "label")).alias("most"), F.sum("size").alias("total"))
+                             .where("total > most.size").select("bucket", F.col("most.label").alias("main"), (F.col("total") - F.col("most.size")).alias("others")))
+            chance = F.pmod(F.xxhash64("id", F.lit("centre")), F.lit(1 << 30)) / float(1 << 30)
+            is_centre = (F.col("label") != F.col("main")) & (chance * F.col("others") < float(MORE_CENTRES**round_no))
+        open_members = compact(current.join(mixed_buckets, "bucket").select("bucket", "id", "n", "label", is_centre.alias("is_centre")))
+        if open_members.isEmpty():
+            break
+        round_no += 1
+        centres = open_members.where("is_centre").select("bucket", F.col("id").alias("centre"), F.col("n").alias("centre_n"), F.col("label").alias("centre_label"))
+        # A centre meets all others of its bucket now, so later rounds can do without it.
+        members = open_members.where("not is_centre").select("bucket", "id", "n")
         # Sets that differ more in size cannot overlap enough.
         alike = F.least("n", "centre_n") * 100 >= F.greatest("n", "centre_n") * percent
-        # A centre meets all others of its bucket now, so later rounds can do without it.
-        rest = compact(current.join(centres, "bucket").where("id != centre"))
-        members = rest.select("bucket", "id", "n")
-        pairs = rest.where("label != centre_label").where(alike).select("centre", "id", "centre_label", "label").distinct()
+        pairs = (open_members.join(centres, "bucket").where("label != centre_label and (not is_centre or centre < id)").where(alike)
+                 .select("centre", "id", "centre_label", "label").distinct())
         links = compact(confirmed(compact(pairs), sets, percent).select("centre_label", "label").distinct())
         if links.isEmpty():
-            break
+            continue
         joined = connected_components(links)
         if labels is None:
             labels = compact(joined)
@@ -152,7 +166,6 @@ def near_duplicates(
             moved = joined.select(F.col("node").alias("component"), F.col("component").alias("to"))
             labels = compact(labels.join(moved, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
                       .unionByName(joined).groupBy("node").agg(F.min("component").alias("component")))
-        round_no += 1
 
     found = signed.select("id", "n_shingles", "set_key").join(classes, "set_key", "left")
     component = F.coalesce("first_id", "id")

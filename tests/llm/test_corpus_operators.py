@@ -43,6 +43,14 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates.near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_copies_are_found_among_texts_that_are_nearly_alike(spark):
+    # Most share so many words that they meet in one bucket, but only the last two are copies.
+    common = [f"word{i}" for i in range(60)]
+    texts = [" ".join(common + [f"own{n}x{i}" for i in range(12)]) for n in range(20)]
+    found = near_duplicates.near_duplicates(documents(spark, [*texts, texts[-1] + " more"]), words=1, percent=90, bands=1, rows=1)
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == [*range(20), 19]
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 50), (70, 70), (None, 1)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
