@@ -32,10 +32,12 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out toxic and poor documents to their target shares of the tokens; others stay."""
+    """Drop toxic documents, labelled or recognised, and thin out poor ones to their target share of the tokens; others stay."""
     labelled = reports.labelled_domains(reports.table(spark, sf_dir, "labels"))
-    rates = mixing.mixture_rates(docs, labelled, reports.TARGET_WEIGHTS, max_rate=1.0)
-    return mixing.draw(docs, rates)
+    rates = mixing.mixture_rates(docs, labelled, reports.TARGET_WEIGHTS | {"toxic": 0.0}, max_rate=1.0)
+    # Where toxic texts are few, a share of 0 alone would not take each of them out.
+    toxic = labelled.where("domain = 'toxic'").select("doc_id").unionByName(rates.where(F.col("domains")["toxic"] >= 0.5).select("doc_id"))
+    return mixing.draw(docs, rates).join(toxic, "doc_id", "left_anti").select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

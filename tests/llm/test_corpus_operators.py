@@ -8,6 +8,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketlens.llm import conversations, languages, mixing, near_duplicates, neighbours, quality_model, quality_rules, url_filters
 from marketlens.llm.components import connected_components
 from tests.llm.rows import documents, prose
@@ -135,6 +136,17 @@ def test_expected_tokens_reach_their_targets(spark):
     assert mixing.mixture_rates(docs.limit(0), labels, weights).count() == 0
 
 
+def test_toxic_documents_go_and_clean_ones_stay(spark, scratch_dir):
+    rng = random.Random(3)
+    good, rude = range(400), range(400, 440)
+    insult = " you utter nitwit shut that silly mouth dolt "
+    docs = documents(spark, [prose(rng, 80) for _ in good] + [prose(rng, 40) + insult + prose(rng, 32) for _ in rude])
+    labels = [(i, 1, int(i in rude)) for i in [*good, *rude] if i % 2]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    kept = {r.doc_id for r in corpus_pipeline.mix_domains(spark, docs, scratch_dir).collect()}
+    assert not kept & set(rude) and len(kept & set(good)) > 0.97 * len(good)
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(2)
     syllables = {"aa": "ta ri no me lu", "bb": "sch ung keit ver ein", "cc": "éa oui çon eau ré"}
