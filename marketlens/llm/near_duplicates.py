@@ -9,10 +9,9 @@ bands; documents that agree on a whole band meet in a bucket.
 
 Documents with equal sets count as one class from the start, however many
 there are. Within a bucket each class is first paired with one centre only, which
-joins most of what belongs together. Links are confirmed on the full sets.
-Buckets that still hold several components are paired anew around more and more
-other centres, until every two members of a bucket are in one component or have
-been compared. Only texts that are barely not alike enough cost many pairs.
+joins most of what belongs together. Documents of one bucket that are still in
+different components are then compared wherever they share one of their rarest
+shingles, as all that overlap enough do. Links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -24,12 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.components import compact, connected_components
+from marketlens.llm.components import compact
+from marketlens.llm.set_links import cross_pairs, joined, linked, rarest_first, shared_keys, shingle_ranks, star_pairs
 from marketlens.llm.text_arrays import mixed, powers, shingle_sets
-from marketlens.session import shared_dir
-
-#: Each round after the first takes so many times the centres of the one before.
-MORE_CENTRES = 8
+from marketlens.session import new_run_dir, shared_dir
 
 _ROW_STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -85,14 +82,26 @@ def signatures(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
     return docs.mapInArrow(sign, f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, set_key binary, bands array<long>")
 
 
-def full_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``id`` and the whole shingle set of each document as hashes."""
+def prefixes(docs: DataFrame, ranks: np.ndarray, words: int, percent: int) -> DataFrame:
+    """The rarest shingles of each document, of which it shares one with every document that it overlaps enough.
+
+    One row each: ``key``, ``id``, set size ``n`` and ``pos``, from 0 for the rarest.
+    """
 
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["id"], _lists(list(shingle_sets(batch["text"], words)))], ["id", "shingles"])
+            keys, sizes, counts = [np.zeros(0, np.uint64)], [], []
+            for own in shingle_sets(batch["text"], words):
+                keys.append(rarest_first(own, ranks, len(own) - -(-len(own) * percent // 100) + 1)[0])
+                sizes.append(len(own))
+                counts.append(len(keys[-1]))
+            counts = np.array(counts, np.int64)
+            place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            rows = [pa.array(np.concatenate(keys).view(np.int64)), batch["id"].take(pa.array(np.repeat(np.arange(len(counts)), counts))),
+                    pa.array(np.repeat(np.array(sizes, np.int32), counts)), pa.array(place.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(rows, ["key", "id", "n", "pos"])
 
-    return docs.mapInArrow(collect, f"id {docs.schema['id'].dataType.simpleString()}, shingles array<long>")
+    return docs.mapInArrow(rarest, f"key long, id {docs.schema['id'].dataType.simpleString()}, n int, pos int")
 
 
 def near_duplicates(
@@ -122,68 +131,24 @@ def near_duplicates(
     classes = known.groupBy("set_key").agg(F.min("id").alias("first_id"))
     chosen = known.join(classes.withColumnRenamed("first_id", "id"), ["set_key", "id"], "left_semi")
 
-    # Buckets with several classes, and the sets of the classes in them.
-    spread = chosen.select("id", F.col("n_shingles").cast("int").alias("n"), F.explode("bands").alias("bucket"))
-    shared = spread.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("bucket")
-    members = compact(spread.join(shared, "bucket"))
-    ids = members.select("id").distinct()
-    sets = full_sets(texts.join(ids, "id", "left_semi"), words).checkpoint()
-
-    labels, round_no = None, 0
-    while True:
-        current = members.withColumn("label", F.col("id")) if labels is None else (
-            members.join(labels, members.id == labels.node, "left")
-            .select("bucket", "id", "n", F.coalesce("component", "id").alias("label")))
-        if round_no == 0:
-            # The smallest id, which most buckets of a group share.
-            mixed_buckets = current.groupBy("bucket").agg(F.min("id").alias("first"), F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo < hi")
-            is_centre = F.col("id") == F.col("first")
-        else:
-            # The largest component of a bucket needs no centres, as it meets those of all others.
-            parts = current.groupBy("bucket", "label").agg(F.count("*").alias("size"))
-            mixed_buckets = (parts.groupBy("bucket").agg(F.max(F.struct("size", "label")).alias("most"), F.sum("size").alias("total"))
-                             .where("total > most.size").select("bucket", F.col("most.label").alias("main"), (F.col("total") - F.col("most.size")).alias("others")))
-            chance = F.pmod(F.xxhash64("id", F.lit("centre")), F.lit(1 << 30)) / float(1 << 30)
-            is_centre = (F.col("label") != F.col("main")) & (chance * F.col("others") < float(MORE_CENTRES**round_no))
-        open_members = compact(current.join(mixed_buckets, "bucket").select("bucket", "id", "n", "label", is_centre.alias("is_centre")))
-        if open_members.isEmpty():
-            break
-        round_no += 1
-        centres = open_members.where("is_centre").select("bucket", F.col("id").alias("centre"), F.col("n").alias("centre_n"), F.col("label").alias("centre_label"))
-        # A centre meets all others of its bucket now, so later rounds can do without it.
-        members = open_members.where("not is_centre").select("bucket", "id", "n")
-        # Sets that differ more in size cannot overlap enough.
-        alike = F.least("n", "centre_n") * 100 >= F.greatest("n", "centre_n") * percent
-        pairs = (open_members.join(centres, "bucket").where("label != centre_label and (not is_centre or centre < id)").where(alike)
-                 .select("centre", "id", "centre_label", "label").distinct())
-        links = compact(confirmed(compact(pairs), sets, percent).select("centre_label", "label").distinct())
-        if links.isEmpty():
-            continue
-        joined = connected_components(links)
-        if labels is None:
-            labels = compact(joined)
-        else:
-            moved = joined.select(F.col("node").alias("component"), F.col("component").alias("to"))
-            labels = compact(labels.join(moved, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
-                      .unionByName(joined).groupBy("node").agg(F.min("component").alias("component")))
+    members = shared_keys(chosen.select(F.explode("bands").alias("key"), "id", F.col("n_shingles").alias("n")))
+    stars = compact(star_pairs(members, percent))
+    # Only documents that share a bucket are looked at from here on.
+    folder = new_run_dir(spark, "near-duplicates")
+    texts.join(members.select("id").distinct(), "id", "left_semi").write.parquet(f"{folder}/texts")
+    texts = spark.read.parquet(f"{folder}/texts")
+    labels = joined(linked(stars, texts, words, percent))
+
+    # Documents of one bucket that are still apart.
+    apart = (members.join(labels, members.id == labels.node, "left").select("key", "id", F.coalesce("component", "id").alias("label")))
+    mixed_buckets = apart.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo < hi").select("key")
+    left_over = compact(apart.join(mixed_buckets, "key").select("id").distinct())
+    rest = texts.join(left_over, "id", "left_semi")
+    keys = prefixes(rest, shingle_ranks(rest, words), words, percent)
+    labels = joined(linked(compact(cross_pairs(keys, labels, percent)), texts, words, percent), labels)
 
     found = signed.select("id", "n_shingles", "set_key").join(classes, "set_key", "left")
-    component = F.coalesce("first_id", "id")
-    if labels is not None:
-        found = found.join(labels, F.col("first_id") == F.col("node"), "left")
-        component = F.coalesce("component", "first_id", "id")
+    found = found.join(labels, F.col("first_id") == F.col("node"), "left")
+    component = F.coalesce("component", "first_id", "id")
     return found.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
                         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
-
-
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int, few: int = 50_000) -> DataFrame:
-    """The rows of ``pairs`` (``centre``, ``id``, ...) whose full sets overlap enough."""
-    if pairs.count() <= few:
-        # At most twice as many ids: small enough to send to every task, and the other sets stay where they are.
-        used = pairs.select("id").unionByName(pairs.select(F.col("centre").alias("id"))).distinct()
-        sets = sets.join(F.broadcast(used), "id", "left_semi")
-    left = sets.select(F.col("id").alias("centre"), F.col("shingles").alias("a"))
-    right = sets.select("id", F.col("shingles").alias("b"))
-    common = F.size(F.array_intersect("a", "b"))
-    return (pairs.join(left, "centre").join(right, "id")
-            .where(common * 100 >= (F.size("a") + F.size("b") - common) * percent))

@@ -13,7 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_pairs, conversations, languages, mixing, near_duplicates, neighbours, quality_model, quality_rules, secrets, url_filters
+from marketlens.llm import (
+    byte_pairs, conversations, fill_in_middle, languages, merkle, mixing, near_duplicates, neighbours, ngram_join, quality_model, quality_rules, secrets, url_filters,
+)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -75,7 +77,7 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
-    return neighbours.nearest_neighbours(table(spark, root, "embeddings"), F.col("id") % 100 == 0)
+    return neighbours.nearest_neighbours(table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
 def training_conversations(spark: SparkSession, root: str) -> DataFrame:
@@ -111,3 +113,28 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     pages = table(spark, root, "pages").select("page_id", "url")
     listed = pages.select(url_filters.host_of(F.col("url")).alias("host"), url_filters.path_of(F.col("url")).alias("path"))
     return url_filters.judge_urls(pages, listed.where(F.col("host").rlike(UNWANTED_HOSTS)), URL_RULES).drop("url")
+
+
+def fill_in_middle_digests(spark: SparkSession, root: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with digests of the result and of the text restored from it."""
+    moved = fill_in_middle.fill_in_middle(table(spark, root, "documents").select("doc_id", "text"))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def manifest_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The Merkle manifest of the documents, checked against a copy in which every third text, by a hash of its id, is in lower case."""
+    docs = table(spark, root, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    received = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, lowered).otherwise(F.col("text"))
+    found = merkle.merkle_manifest(docs.withColumn("received", merkle.row_digest(*others, received)), merkle.row_digest(*others, F.col("text")), carry=["received"])
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step.before, step.after)), "")
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                        merkle.folded_root(F.col("received"), F.col("proof")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The groups of documents that share 85 percent of their runs of four words."""
+    return ngram_join.similar_documents(table(spark, root, "documents"), words=4, percent=85)

@@ -6,10 +6,11 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marketlens.llm import conversations, languages, mixing, near_duplicates, neighbours, quality_model, quality_rules, url_filters
+from marketlens.llm import conversations, languages, mixing, near_duplicates, neighbours, ngram_join, quality_model, quality_rules, set_links, url_filters
 from marketlens.llm.components import connected_components
 from tests.llm.rows import documents, prose
 
@@ -52,6 +53,39 @@ def test_copies_are_found_among_texts_that_are_nearly_alike(spark):
     assert [r.component_id for r in found.orderBy("doc_id").collect()] == [*range(20), 19]
 
 
+def test_texts_that_are_not_quite_alike_cost_few_comparisons(spark):
+    # Any two of the 400 share 71 percent: 79,800 pairs, and no link.
+    texts = documents(spark, [" ".join([f"word{i}" for i in range(60)] + [f"own{n}x{i}" for i in range(12)]) for n in range(400)])
+    texts = texts.withColumnRenamed("doc_id", "id")
+    keys = near_duplicates.prefixes(texts, set_links.shingle_ranks(texts, 1), 1, 80)
+    none = spark.createDataFrame([], "node long, component long")
+    assert set_links.cross_pairs(keys, none, 80).count() < 2000
+
+
+@pytest.mark.parametrize("boundary", [None, 0, 40, 1000])
+def test_joined_ngrams_equal_all_pairs(spark, boundary):
+    rng = random.Random(6)
+    texts = [None, "", "one", "One", "a b", "a b c", "a b c d", *("x " * n for n in range(1, 9))]
+    for size in (6, 9, 14, 20, 30, 60, 90):
+        base = prose(rng, size).split()
+        for edits in range(8):
+            copy = list(base)
+            for _ in range(edits // 2):
+                copy[rng.randrange(len(copy))] = "changed"
+            texts.append(" ".join(copy) + " end" * (edits % 2))
+    for words, percent in ((2, 70), (1, 50)):
+        sets = [_shingles(t, words) for t in texts]
+        component = list(range(len(texts)))
+        for i, a in enumerate(sets):
+            for j in range(i):
+                if a and sets[j] and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
+                    low, high = sorted((component[i], component[j]))
+                    component = [low if c == high else c for c in component]
+        docs = documents(spark, texts).withColumnRenamed("source", "component_id")
+        rows = ngram_join.similar_documents(docs, words=words, percent=percent, boundary=boundary).orderBy("doc_id").collect()
+        assert [(r.n_shingles, r.component_id) for r in rows] == [(len(s), c) for s, c in zip(sets, component, strict=True)]
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 50), (70, 70), (None, 1)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -73,16 +107,24 @@ def test_neighbours_are_near_exact_and_ties_go_to_smaller_ids(spark):
     assert len(got) == 12 and hits >= 0.9 * 60
 
 
-def test_vectors_outside_tight_groups_have_all_their_neighbours(spark):
+def _nearest(vectors, q, k):
+    return [int(i) for i in np.argsort(np.linalg.norm(vectors - vectors[q], axis=1)) if i != q][:k]
+
+
+def test_each_kind_of_vector_has_ten_neighbours_and_most_of_the_nearest(spark):
     rng = np.random.default_rng(2)
-    vectors = rng.normal(size=(1500, 64))
-    vectors[:900] = vectors[rng.integers(0, 9, 900)] + rng.normal(size=(900, 64)) / 1000
-    vectors[1480:] *= 10
-    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    vectors = rng.normal(size=(3000, 64))
+    vectors[:1000] = vectors[rng.integers(0, 10, 1000)] + rng.normal(size=(1000, 64)) / 1000
+    vectors[2800:] *= 10
+    # The extra column must not be taken for the id.
+    table = spark.createDataFrame([(i, [float(x) for x in v], i + 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, id long")
     got: dict[int, list] = {}
-    for r in neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 19, block_rows=400, query_rows=30).orderBy("query_id", "rank").collect():
+    for r in neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, block_rows=900, query_rows=60).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append(r.vec_id)
-    assert got == {q: [int(i) for i in np.argsort(np.linalg.norm(vectors - vectors[q], axis=1)) if i != q][:10] for q in range(19, 1500, 20)}
+    assert set(got) == set(range(0, 3000, 20)) and all(len(set(ids)) == 10 and q not in ids for q, ids in got.items())
+    for kind in (range(0, 1000, 20), range(1000, 2800, 20), range(2800, 3000, 20)):
+        hits = [len(set(got[q]) & set(_nearest(vectors, q, 10))) for q in kind]
+        assert np.mean(hits) >= 9
 
 
 def test_only_maximal_conversations_are_rendered(spark):
