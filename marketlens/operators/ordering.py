@@ -68,6 +68,24 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
             .withColumn(name, F.coalesce("_within", "_before")).drop("_chunk", "_within", "_before"))
 
 
+def with_running(df: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Sequence[str] = (), largest: Sequence[str] = ()) -> DataFrame:
+    """``df`` with the columns ``sums`` summed up, and those of ``largest`` replaced by the
+    largest value so far, over the rows of equal ``keys`` up to each one in ``order``.
+
+    Null values are skipped; there is no result before the first other one. Rows
+    are ordered within even chunks, to which one row per key and chunk carries what
+    came before, so no task holds all rows of a hot key. No key may be null.
+    """
+    chunked = ordered_chunks(df, [*keys, *order])
+    totals = chunked.groupBy(*keys, "_chunk").agg(*[F.sum(c).alias(c) for c in sums], *[F.max(c).alias(c) for c in largest])
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(*keys, "_chunk", *[F.sum(c).over(earlier).alias(f"_{c}") for c in sums], *[F.max(c).over(earlier).alias(f"_{c}") for c in largest])
+    so_far = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = chunked.withColumns({c: F.sum(c).over(so_far) for c in sums} | {c: F.max(c).over(so_far) for c in largest}).join(carried, [*keys, "_chunk"])
+    total = {c: F.coalesce(F.col(c) + F.col(f"_{c}"), F.col(c), F.col(f"_{c}")) for c in sums}
+    return within.withColumns(total | {c: F.greatest(c, f"_{c}") for c in largest}).select(*df.columns)
+
+
 def lookup(df: DataFrame, dim: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
     """Left join for a ``key`` that many rows of ``df`` lack.
 

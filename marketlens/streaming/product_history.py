@@ -1,8 +1,9 @@
 """A product dimension with every past version, from the change feed.
 
 A version holds from the change that opened it until the next one opens or the
-product is deleted. A batch stores the versions it opens, and once more the one
-that it ends; readers take the newest row of each version.
+product is deleted. The table has one row per product with its changes and
+versions; a batch writes the rows of the products that it touches anew, so
+changes may arrive in any order. A product is changed rarely: its row stays small.
 """
 
 from __future__ import annotations
@@ -14,13 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.money import decode_wire_decimal
 from marketlens.operators.changes import TRANSPORT_KEY, field, message_status
-from marketlens.operators.ordering import with_previous
+from marketlens.session import shared_dir
 from marketlens.streaming.keyed_table import read_newest, write_newest
 
 TOPIC = "product"
 POSITION = ("partition", "offset")
 TRACKED = ("customer_id", "name", "category", "price", "currency", "status")
-VERSION = ("product_id", "version")
 
 HISTORY = T.StructType([
     T.StructField("product_id", T.LongType()),
@@ -34,8 +34,18 @@ HISTORY = T.StructType([
     T.StructField("valid_from", T.TimestampType()),
     T.StructField("valid_to", T.TimestampType()),
 ])
-# With the position of the version's last known change: its opening or its end.
-STORED = T.StructType([*HISTORY.fields, T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())])
+CHANGE = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("deleted", T.BooleanType()),
+    *[HISTORY[c] for c in TRACKED],
+])
+STORED = T.StructType([
+    HISTORY["product_id"],
+    T.StructField("changes", T.ArrayType(CHANGE)),
+    T.StructField("versions", T.ArrayType(T.StructType([f for f in HISTORY.fields if f.name != "product_id"]))),
+])
 
 
 def product_changes(messages: DataFrame) -> DataFrame:
@@ -54,40 +64,32 @@ def product_changes(messages: DataFrame) -> DataFrame:
     ).filter(F.col("product_id").isNotNull())
 
 
-def write_history_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Add one micro-batch's versions to the dimension at ``path``.
-
-    Changes at or before the last known one of a product were delivered before
-    and are skipped: the feed keeps a product's changes in order.
-    """
-    stored = read_newest(batch.sparkSession, path, STORED, VERSION, ["batch_id"], batch_id)
-    latest = stored.groupBy("product_id").agg(F.max_by(F.struct(*STORED.names), "version").alias("_stored"))
-    changes = product_changes(batch).join(latest, "product_id", "left").filter(
-        F.col("_stored").isNull() | (F.struct(*POSITION) > F.struct("_stored.partition", "_stored.offset")))
-    known = F.when(F.col("_stored").isNotNull(), F.struct(
-        F.col("_stored.valid_to").isNotNull().alias("deleted"), *[F.col("_stored")[c].alias(c) for c in TRACKED]))
-    ordered = with_previous(changes, ["product_id"], POSITION, ["deleted", *TRACKED], "_previous").withColumn(
-        "_previous", F.coalesce("_previous", known))
-
-    there = F.coalesce(~F.col("_previous.deleted"), F.lit(False))
-    same = F.struct(*TRACKED).eqNullSafe(F.struct(*[F.col("_previous")[c].alias(c) for c in TRACKED]))
-    opens = ~F.col("deleted") & ~(there & same)
-    # What opens or ends a version; all other changes leave the dimension as it is.
-    edges = ordered.withColumn("_opens", opens).filter(F.col("_opens") | (F.col("deleted") & there))
+def product_versions(changes: DataFrame) -> DataFrame:
+    """The versions that the ``changes`` of each product (see ``product_changes``) make."""
     in_order = Window.partitionBy("product_id").orderBy(*POSITION)
-    so_far = F.sum(F.col("_opens").cast("int")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    numbered = edges.select(
-        "*", (so_far + F.coalesce("_stored.version", F.lit(0))).cast("int").alias("version"),
-        F.lead(F.struct("timestamp", *POSITION)).over(in_order).alias("_end"), F.row_number().over(in_order).alias("_nth"),
-    ).checkpoint()
-    opened = numbered.filter("_opens").select(
-        *VERSION, *TRACKED, F.col("timestamp").alias("valid_from"), F.col("_end.timestamp").alias("valid_to"),
-        *[F.coalesce(F.col("_end")[c], F.col(c)).alias(c) for c in POSITION])
-    ended = numbered.filter("_nth = 1 and _stored is not null and _stored.valid_to is null").select(
-        *[F.col("_stored")[c].alias(c) for c in STORED.names if c not in ("valid_to", *POSITION)],
-        F.col("timestamp").alias("valid_to"), *POSITION)
-    rows = opened.unionByName(ended).select(*STORED.names)
-    write_newest(rows, path, batch_id, VERSION, ["batch_id"])
+    before = F.lag(F.struct("deleted", *TRACKED)).over(in_order)
+    ordered = changes.withColumn("_before", before)
+    there = F.coalesce(~F.col("_before.deleted"), F.lit(False))
+    same = F.struct(*TRACKED).eqNullSafe(F.struct(*[F.col("_before")[c].alias(c) for c in TRACKED]))
+    # What opens or ends a version; all other changes leave the dimension as it is.
+    edges = ordered.withColumn("_opens", ~F.col("deleted") & ~(there & same)).filter(F.col("_opens") | (F.col("deleted") & there))
+    version = F.sum(F.col("_opens").cast("int")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return edges.select(
+        "_opens", "product_id", version.cast("int").alias("version"), *TRACKED,
+        F.col("timestamp").alias("valid_from"), F.lead("timestamp").over(in_order).alias("valid_to"),
+    ).filter("_opens").select(*HISTORY.names)
+
+
+def write_history_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Add one micro-batch's changes to the dimension at ``path``; changes that it knows already alter nothing."""
+    shared_dir(batch.sparkSession)
+    new = product_changes(batch).groupBy("product_id").agg(F.collect_set(F.struct(*CHANGE.names)).alias("_new"))
+    stored = read_newest(batch.sparkSession, path, STORED, ["product_id"], ["batch_id"], batch_id).select("product_id", "changes")
+    known = F.coalesce("changes", F.array().cast(STORED["changes"].dataType))
+    merged = new.join(stored, "product_id", "left").select("product_id", F.array_union(known, "_new").alias("changes")).checkpoint()
+    versions = product_versions(merged.select("product_id", F.inline("changes"))).groupBy("product_id").agg(
+        F.collect_list(F.struct(*[c for c in HISTORY.names if c != "product_id"])).alias("versions"))
+    write_newest(merged.join(versions, "product_id", "left").select(*STORED.names), path, batch_id, ["product_id"], ["batch_id"])
 
 
 def run_product_history(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -105,4 +107,4 @@ def run_product_history(stream: DataFrame, path: str, checkpoint: str, trigger:
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """All versions of all products."""
-    return read_newest(spark, path, STORED, VERSION, ["batch_id"]).select(*HISTORY.names)
+    return read_newest(spark, path, STORED, ["product_id"], ["batch_id"]).select("product_id", F.inline("versions"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from marketlens.streaming import current_state, product_history, stock_alerts
@@ -48,3 +50,27 @@ def test_current_state(spark, scratch_dir, one_by_one):
     _apply(spark, rows, lambda df, n: current_state.write_state_batch(df, n, f"{scratch_dir}/s", "transaction", "transaction_id"), one_by_one)
     found = sorted((r.transaction_id, r.status) for r in current_state.read_current_transactions(spark, f"{scratch_dir}/s").collect())
     assert found == [(1, "2"), (3, "5")]
+
+
+def _shuffled(n, seed):
+    order = list(range(n))
+    random.Random(seed).shuffle(order)
+    return order
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_alerts_and_history_do_not_depend_on_the_reading_order(spark, scratch_dir, seed):
+    # Partition 1 follows partition 0, whichever is read first.
+    levels = [[5, 50, 5, 5], [5, 50, 4]]
+    stock = [change("stock", i, "u", {"stock_id": 1, "available_quantity": q, "reorder_point": 10}, partition=p)
+             for p, own in enumerate(levels) for i, q in enumerate(own)]
+    names = [["a", "b", "b"], ["b", "a", None]]
+    products = [change("product", i, "u" if name else "d", {"product_id": 1, "name": name} if name else None, {"product_id": 1}, partition=p, broker=f"2024-01-01 00:0{3 * p + i}:00")
+                for p, own in enumerate(names) for i, name in enumerate(own)]
+    for n, i in enumerate([*_shuffled(len(stock), seed), 0, 3]):
+        stock_alerts.write_alert_batch(frame(spark, "change_message", [stock[i]]), n, f"{scratch_dir}/alerts", f"{scratch_dir}/state")
+    for n, i in enumerate([*_shuffled(len(products), seed), 2]):
+        product_history.write_history_batch(frame(spark, "change_message", [products[i]]), n, f"{scratch_dir}/products")
+    assert sorted((r.partition, r.offset) for r in stock_alerts.read_alerts(spark, f"{scratch_dir}/alerts").collect()) == [(0, 0), (0, 2), (1, 2)]
+    history = sorted((r.version, r.name, r.valid_from.minute, r.valid_to.minute) for r in product_history.read_history(spark, f"{scratch_dir}/products").collect())
+    assert history == [(1, "a", 0, 1), (2, "b", 1, 4), (3, "a", 4, 5)]
