@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.timeframe import Instant, within_days
@@ -88,3 +88,24 @@ def stock_by_warehouse(classified: DataFrame) -> DataFrame:
         F.sum("available_quantity").cast("bigint").alias("units_on_hand"),
         F.count_if(F.col("stock_status") == CRITICAL).alias("critical_rows"),
     )
+
+
+def stock_ledger(movements: DataFrame, stock: DataFrame) -> DataFrame:
+    """Each product's stock at the end of every day on which it moved.
+
+    ``balance`` adds up the movements so far; ``closing_units`` counts back from
+    today's ``stock``. They differ by what no movement explains. Movements without
+    a date come first. A product that never moved has one row without a date.
+    """
+    kind, units = F.upper(F.trim("movement_type")), F.col("quantity").cast("bigint")
+    signed = F.when(kind.isin("IN", "RETURN", "ADJUST"), units).when(kind == "OUT", -units).otherwise(0)
+    # One row per product and day: few enough to order, however often a product moves.
+    daily = movements.filter(F.col("product_id").isNotNull()).groupBy("product_id", F.to_date("movement_date").alias("ledger_date")).agg(
+        F.coalesce(F.sum(signed), F.lit(0)).alias("net_units"))
+    on_hand = stock.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.sum("available_quantity").alias("_on_hand"))
+    rows = daily.join(on_hand, "product_id", "full").withColumn("net_units", F.coalesce("net_units", F.lit(0)))
+    of_product = Window.partitionBy("product_id")
+    so_far = of_product.orderBy(F.col("ledger_date").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    balance = F.sum("net_units").over(so_far)
+    return rows.select("product_id", "ledger_date", "net_units", balance.alias("balance"),
+                       (F.col("_on_hand") - F.sum("net_units").over(of_product) + balance).alias("closing_units"))
