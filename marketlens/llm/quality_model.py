@@ -24,13 +24,19 @@ from marketlens.llm.text_statistics import count_block, text_statistics
 from marketlens.session import shared_dir
 
 
+#: Characters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+SPACELESS = "[\\u0E01-\\u0EFF\\u1000-\\u109F\\u1780-\\u17FF\\u3041-\\u30FF\\u3400-\\u4DBF\\u4E00-\\u9FFF]"
+
+
 def heuristic_votes() -> dict[str, Column]:
-    """The heuristics over ``STATISTICS``: 1 good, -1 poor, 0 no opinion.
+    """The heuristics over ``STATISTICS`` and ``spaceless``, the number of such characters: 1 good, -1 poor, 0 no opinion.
+
+    Four of those characters count as one word.
 
     Each looks for one kind of fault and says nothing where it finds none; only
     ``ordinary`` speaks up for a text, one in which nothing stands out.
     """
-    n, chars, lines = (F.greatest(F.col(c), F.lit(1)) for c in ("n_words", "word_chars", "n_lines"))
+    n, chars, lines = (F.greatest(c, F.lit(1)) for c in (F.col("n_words") + F.floor(F.col("spaceless") / 4), F.col("word_chars"), F.col("n_lines")))
     length, symbols, exclaims = F.col("word_chars") / n, F.col("n_symbols") / n, F.col("n_exclaims") / n
     capitals, repeated, lines_again = F.col("n_capitals") / chars, F.col("n_repeat_words") / n, F.col("n_dup_lines") / lines
     faults = {
@@ -109,7 +115,8 @@ def quality_scores(
     """
     shared_dir(docs.sparkSession)
     votes = heuristic_votes()
-    voted = (text_statistics(docs.select(id_col, text_col), text_col=text_col)
+    spaceless = F.coalesce(F.regexp_count(text_col, F.lit(SPACELESS)), F.lit(0)).alias("spaceless")
+    voted = (text_statistics(docs.select(id_col, text_col, spaceless), text_col=text_col)
              .select(id_col, "n_words", *(vote.cast("int").alias(name) for name, vote in votes.items())).checkpoint())
     cases = voted.where("n_words > 0").groupBy(*votes).count().toPandas()
     kept = docs.select([c for c in docs.columns if c not in ("quality_score", "good")])

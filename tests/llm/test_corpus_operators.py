@@ -154,6 +154,19 @@ def test_quality_is_learned_without_labels(spark):
     assert quality_model.quality_scores(docs.limit(0)).count() == 0
 
 
+def test_texts_without_spaces_are_judged_like_others(spark):
+    # Made-up sentences in Chinese characters and in Thai letters, and the same as shouting and symbols.
+    rng = random.Random(9)
+    def sentences(letters, end):
+        return " ".join("".join(rng.choice(letters) for _ in range(rng.randint(12, 30))) + end for _ in range(8))
+    own = [sentences("的一是在不了有和人这中大为上个国我以要他", "。") for _ in range(30)] + [sentences("กขคงจชซดตถทนบปผพมยรล", "") for _ in range(30)]
+    docs, good, poor, _ = _labelled(spark)
+    texts = [r.text for r in docs.orderBy("doc_id").collect()][:200] + own + [t.replace(" ", "!!!! $$$$ ") + "!!!!" * 40 for t in own[::3]]
+    kept = [r.good for r in quality_model.quality_scores(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert np.mean(kept[:160]) > 0.97 and np.mean(kept[160:200]) < 0.05
+    assert np.mean(kept[200:260]) > 0.95 and np.mean(kept[260:]) < 0.05
+
+
 def test_outliers_are_dropped_and_good_texts_kept(spark):
     # Few texts are faulty: what many have in common is not outlying.
     rng = random.Random(8)
