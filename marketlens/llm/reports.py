@@ -30,8 +30,8 @@ URL_RULES = (
     url_filters.Rule("block", "net", "/fr/"),
 )
 
-#: Words in the names of hosts whose pages are of no use for training.
-UNWANTED_HOSTS = r"(^|[.-])(adult|ads|bets|casino|pills|poker|porn|spam)([.-]|$)"
+#: Pages whose paragraphs hold fewer words have too little text to learn from.
+MIN_PAGE_WORDS = 60
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -108,11 +108,18 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return quality_rules.quality_verdicts(table(spark, root, "documents"), table(spark, root, "labels"))
 
 
+def thin_addresses(pages: DataFrame) -> DataFrame:
+    """The ``host`` and ``path`` of addresses all of whose pages hold fewer than ``MIN_PAGE_WORDS`` words in paragraphs."""
+    paragraphs = F.array_join(F.regexp_extract_all("html", F.lit("(?s)<p[ >].*?</p>"), 0), " ")
+    n_words = F.regexp_count(F.regexp_replace(paragraphs, "<[^>]*>", " "), F.lit(r"\S+"))
+    return (pages.groupBy(url_filters.host_of(F.col("url")).alias("host"), url_filters.path_of(F.col("url")).alias("path"))
+            .agg(F.max(F.coalesce(n_words, F.lit(0))).alias("most")).where(F.col("most") < MIN_PAGE_WORDS).select("host", "path"))
+
+
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Whether to use each page, by ``URL_RULES`` and else by the list of addresses on unwanted hosts."""
-    pages = table(spark, root, "pages").select("page_id", "url")
-    listed = pages.select(url_filters.host_of(F.col("url")).alias("host"), url_filters.path_of(F.col("url")).alias("path"))
-    return url_filters.judge_urls(pages, listed.where(F.col("host").rlike(UNWANTED_HOSTS)), URL_RULES).drop("url")
+    """Whether to use each page, by ``URL_RULES`` and else by the list of addresses that have little text to offer."""
+    pages = table(spark, root, "pages").select("page_id", "url", "html")
+    return url_filters.judge_urls(pages.drop("html"), thin_addresses(pages), URL_RULES).drop("url")
 
 
 def fill_in_middle_digests(spark: SparkSession, root: str) -> DataFrame:
