@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.money import TOTAL
 from marketlens.functions.timeframe import Instant, day, instant
-from marketlens.operators.ordering import ordered_chunks, salted_join
+from marketlens.operators.ordering import numbered_rows, ordered_chunks, salted_join
 from marketlens.operators.sales import COMPLETED
 
 
@@ -299,8 +299,10 @@ def product_recommendations(behavior: DataFrame, detail: DataFrame, purchase: Da
         .agg(F.sum(F.coalesce(F.col("quantity"), F.lit(0))).alias("units"))
         .join(product_category, "product_id")
     )
-    by_units = Window.partitionBy("category").orderBy(F.col("units").desc(), F.col("product_id"))
-    best = sold.withColumn("_place", F.row_number().over(by_units))
+    # Places are counted over all products at once: a category may hold most of them.
+    numbered = numbered_rows(sold, ["category", F.col("units").desc(), "product_id"], "_number")
+    first = numbered.groupBy("category").agg(F.min("_number").alias("_first"))
+    best = numbered.join(first, "category").withColumn("_place", F.col("_number") - F.col("_first") + 1)
     wanted = liked.withColumn("_place", F.explode(F.sequence(F.lit(1), (F.col("_seen") + k).cast("int"))))
     # The first places of a popular category are wanted by many merchants: salt that join.
     candidates = salted_join(

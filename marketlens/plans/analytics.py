@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.timeframe import latest_value
 from marketlens.operators import analytics as ops
+from marketlens.operators import searches
 from marketlens.session import ensure_utc
 from marketlens.sources.tables import read_table
 
@@ -220,3 +221,34 @@ SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY sc
          AS rank, product_id, category, score
 FROM cand QUALIFY rank <= 5
 """
+
+
+def search_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Searches per term, and how many find nothing or lead to a product."""
+    ensure_utc(spark)
+    return searches.search_performance(read_table(spark, root, "behavior"))
+
+
+SEARCH_PERFORMANCE_SQL = r"""
+WITH b AS (
+  SELECT customer_id, "timestamp", behavior_id, event_type, CASE WHEN json_valid(metadata) THEN metadata END AS js
+  FROM behavior WHERE event_type IN ('search', 'product_view', 'add_to_cart')),
+t AS (
+  SELECT *, event_type = 'search' AS searches, CASE WHEN event_type = 'search' THEN
+         nullif(lower(regexp_replace(js ->> '$.search_term', '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')), '') END AS term
+  FROM b),
+k AS (
+  SELECT *, max(CASE WHEN searches THEN {'at': "timestamp", 'id': coalesce(behavior_id, -1), 'term': coalesce(term, '')} END)
+              OVER (PARTITION BY customer_id ORDER BY "timestamp", behavior_id NULLS FIRST, searches ROWS UNBOUNDED PRECEDING) AS s
+  FROM t WHERE customer_id IS NOT NULL AND "timestamp" IS NOT NULL),
+c AS (
+  SELECT customer_id, s, bool_or(event_type = 'product_view') AS viewed, bool_or(event_type = 'add_to_cart') AS carted
+  FROM k WHERE NOT searches AND "timestamp" - s.at <= INTERVAL 30 MINUTE GROUP BY 1, 2),
+n AS (
+  SELECT term, 1 AS searches, coalesce(TRY_CAST(js ->> '$.results_count' AS DOUBLE) = 0, false)::INT AS no_results, 0 AS viewed, 0 AS carted
+  FROM t WHERE searches
+  UNION ALL SELECT nullif(s.term, ''), 0, 0, viewed::INT, carted::INT FROM c)
+SELECT term AS search_term, CAST(sum(searches) AS BIGINT) AS searches, CAST(sum(no_results) AS BIGINT) AS no_results,
+       CAST(sum(viewed) AS BIGINT) AS viewed, CAST(sum(carted) AS BIGINT) AS carted
+FROM n GROUP BY 1
+"""

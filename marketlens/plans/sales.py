@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.money import mean_sql
 from marketlens.functions.timeframe import day, latest_value
+from marketlens.operators import cube
 from marketlens.operators import customers as cust
 from marketlens.operators import inventory as inv
 from marketlens.operators import sales as ops
@@ -475,3 +476,28 @@ FROM (SELECT category, CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue FROM
       WHERE category IS NOT NULL GROUP BY category)
 QUALIFY rank <= 10
 """
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Completed sales of all time by month, plan and category, with all subtotals."""
+    purchase, merchant, detail, product = _completed(spark, root)
+    orders = purchase.filter((F.col("status") == ops.COMPLETED) & F.col("transaction_date").isNotNull()).select(
+        "transaction_id", "customer_id", "buyer_id", F.trunc("transaction_date", "month").alias("month"))
+    return cube.sales_cube(
+        orders.join(merchant.select("customer_id", "subscription_plan"), "customer_id")
+        .join(detail.select("transaction_id", "product_id", "quantity", "unit_price"), "transaction_id")
+        .join(product.select("product_id", "category"), "product_id"))
+
+
+SALES_CUBE_SQL = """
+SELECT grouping(month) = 0 AS by_month, grouping(subscription_plan) = 0 AS by_plan, grouping(category) = 0 AS by_category,
+       month, subscription_plan, category, CAST(coalesce(sum(quantity * unit_price), 0) AS DECIMAL(22,2)) AS revenue,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units, count(DISTINCT transaction_id) AS orders, count(DISTINCT buyer_id) AS buyers
+FROM (
+  SELECT CAST(date_trunc('month', p.transaction_date) AS DATE) AS month, m.subscription_plan, pr.category, d.quantity, d.unit_price,
+         p.transaction_id, p.buyer_id
+  FROM purchase p JOIN merchant m ON p.customer_id = m.customer_id JOIN purchase_detail d ON p.transaction_id = d.transaction_id
+  JOIN product pr ON d.product_id = pr.product_id
+  WHERE p.status = 'completed' AND p.transaction_date IS NOT NULL)
+GROUP BY CUBE (month, subscription_plan, category) HAVING count(*) > 0
+"""

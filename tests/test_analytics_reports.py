@@ -18,6 +18,7 @@ CASES = [
     (plans.sales_anomaly_flags, plans.SALES_ANOMALY_FLAGS_SQL),
     (plans.demand_forecast, plans.DEMAND_FORECAST_SQL),
     (plans.product_recommendations, plans.PRODUCT_RECOMMENDATIONS_SQL),
+    (plans.search_performance, plans.SEARCH_PERFORMANCE_SQL),
 ]
 
 

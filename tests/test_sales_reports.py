@@ -34,6 +34,7 @@ CASES = [
     (plans.daily_sales_line_grain, plans.DAILY_SALES_LINE_GRAIN_SQL),
     (plans.stock_by_warehouse, plans.STOCK_BY_WAREHOUSE_SQL),
     (plans.top_categories_line_grain, plans.TOP_CATEGORIES_LINE_GRAIN_SQL),
+    (plans.sales_cube, plans.SALES_CUBE_SQL),
 ]
 
 
