@@ -8,13 +8,16 @@ A segment tree over a piece's byte positions holds each live token's pair with
 its right neighbour; its root is the next merge. A merge changes the leaves of
 the merged tokens and their left neighbour only, so a piece of n bytes takes
 about n log n steps. Pieces of similar length are merged side by side as rows
-of numpy arrays, and a task keeps the pieces it has seen.
+of numpy arrays, a few long ones one by one, and a task keeps the pieces it has
+seen lately.
 """
 
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +61,11 @@ class PieceMerger:
         self.pairs = np.array(sorted(pairs), dtype=np.int64)
         self.pair_ranks = np.array([pairs[p] for p in self.pairs.tolist()], dtype=np.int64)
 
+    @cached_property
+    def rank_of(self) -> dict[int, int]:
+        """The rank by pair, for looking up one at a time."""
+        return dict(zip(self.pairs.tolist(), self.pair_ranks.tolist(), strict=True))
+
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of tokens; ``_NO_PAIR`` if it is no token or a side is missing (-1)."""
         pair = (left << 32) | right
@@ -105,7 +113,12 @@ class PieceMerger:
                 tree[rows, node >> 1] = np.minimum(tree[rows, node], tree[rows, node ^ 1])
                 node = node >> 1
 
-        rows = np.arange(n)
+        # A step over rows takes as long as some twenty plain ones.
+        alone = n < 16 and width >= 256
+        for i in range(n if alone else 0):
+            ids[i] = self._merge_alone(ids[i], after[i], before[i], tree[i], width)
+
+        rows = np.arange(0 if alone else n)
         while len(rows := rows[tree[rows, 1] < _NEVER]):
             best = tree[rows, 1]
             at, merged = best % width, best // width
@@ -128,22 +141,53 @@ class PieceMerger:
             begin = end
 
 
+    def _merge_alone(self, *state: np.ndarray | int) -> np.ndarray:
+        """The ids of one piece after all merges, from the state that ``_merge`` sets up."""
+        *arrays, width = state
+        ids, after, before, tree = (array("q", a.tobytes()) for a in arrays)
+        rank_of = self.rank_of.get
+
+        def put(at: int, rank: int | None) -> None:
+            node = at + width
+            tree[node] = _NEVER if rank is None else rank * width + at
+            while node > 1:
+                low = min(tree[node], tree[node ^ 1])
+                node >>= 1
+                if tree[node] == low:
+                    return
+                tree[node] = low
+
+        while (best := tree[1]) < _NEVER:
+            merged, at = divmod(best, width)
+            gone = after[at]
+            right = after[gone]
+            ids[at], ids[gone] = merged, -1
+            after[at], before[right] = right, at
+            put(gone, None)
+            put(at, rank_of(merged << 32 | ids[right]))
+            if (left := before[at]) < width:
+                put(left, rank_of(ids[left] << 32 | merged))
+        return np.frombuffer(ids, np.int64)
+
+
 class TextEncoder:
-    """Encodes texts, keeping up to ``keep`` pieces with their ids."""
+    """Encodes texts, keeping pieces with their ids: up to ``keep`` pieces, of up to ``keep_bytes`` together."""
 
-    def __init__(self, merger: PieceMerger, pattern: str, keep: int = 300_000):
+    def __init__(self, merger: PieceMerger, pattern: str, keep: int = 300_000, keep_bytes: int = 16 << 20):
         import regex
 
-        self.split, self.merger, self.keep, self.known = regex.compile(pattern).findall, merger, keep, {}
+        self.split, self.merger, self.keep, self.keep_bytes = regex.compile(pattern).findall, merger, keep, keep_bytes
+        self.known, self.size = {}, 0
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         cut = [self.split(text) for text in texts]
         new = set().union(*cut).difference(self.known)
         if new:
-            if len(self.known) > self.keep:
-                self.known, new = {}, set().union(*cut)
+            if len(self.known) > self.keep or self.size > self.keep_bytes:
+                self.known, self.size, new = {}, 0, set().union(*cut)
             ids = self.merger.encode({piece: None for piece in map(str.encode, new)})
             self.known.update((piece, ids[piece.encode()]) for piece in new)
+            self.size += sum(len(piece) + len(packed) for piece, packed in ids.items())
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
 

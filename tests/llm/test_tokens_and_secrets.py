@@ -37,6 +37,16 @@ def test_encoding_equals_the_library_and_decoding_gives_the_text_back(spark, ran
         assert bytes(row["decoded"]).decode() == (row["text"] or "")
 
 
+def test_long_unbroken_pieces_equal_the_library_alone_and_in_groups(ranks):
+    known = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = np.random.default_rng(3)
+    letters = np.array(list("etaoinshrdluабв漢字"))
+    texts = ["".join(rng.choice(letters, size)) for size in (255, 256, 300, 5_000, 40_000, *[400] * 20)]
+    encoder = byte_pairs.TextEncoder(byte_pairs.PieceMerger(ranks), byte_pairs.SPLIT_PATTERN, keep_bytes=1000)
+    for some in (texts[:5], texts[5:], texts):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder(some)] == [known.encode_ordinary(text) for text in some]
+
+
 def test_ids_outside_the_vocabulary_decode_to_null(spark, ranks):
     rows = spark.createDataFrame([(b"\xff\xff\xff\x00",), (None,), (b"",)], "token_ids binary")
     assert [r["decoded"] for r in byte_pairs.decode(rows, ranks).collect()] == [None, None, b""]
