@@ -2,23 +2,27 @@
 
 A live-metrics job turns each micro-batch's metric rows into snapshot rows
 ``(job, batch_id, metric_key, value_json, window_start, written_at,
-expires_at)`` and writes them as that batch's partition, so replaying a
-batch replaces its own rows and an empty batch leaves older snapshots in
-place. Readers pick, per key, the newest window and then the newest write,
-and serve it only while it has not expired.
+expires_at)``, so an empty batch leaves older snapshots in place. Of the
+snapshots that have not expired, readers are served each key's newest window
+and, of that, the newest write.
+
+The store is partitioned by the hour in which snapshots expire. A reader opens
+only the folders of hours that live snapshots can be in, however many months
+of snapshots lie beside them, and all of a past hour's folder has expired.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.money import TOTAL
 from marketlens.functions.timeframe import Instant, instant
-from marketlens.sources.sinks import read_or_empty, write_partitioned
+from marketlens.sources.sinks import read_or_empty, table_exists, write_partitioned
 
 SNAPSHOT = T.StructType([
     T.StructField("job", T.StringType()),
@@ -30,6 +34,8 @@ SNAPSHOT = T.StructType([
     T.StructField("expires_at", T.TimestampType()),
 ])
 
+EXPIRY_HOUR = "expires_hour"
+PARTITIONS = (EXPIRY_HOUR, "job", "batch_id")
 CDC_TTL_SECONDS = 300
 WINDOW_TTL_SECONDS = 3600
 CDC_TRANSACTIONS_KEY = "cdc_spark_metrics:transactions"
@@ -99,19 +105,48 @@ def newest_windows(rows: DataFrame) -> DataFrame:
     return newest.select("metric_key", "_row.*")
 
 
+def _by_expiry(rows: DataFrame) -> DataFrame:
+    """Snapshot rows with the hour, counted from 1970, in which they expire."""
+    return rows.select(*SNAPSHOT.names, F.floor(F.unix_seconds("expires_at") / 3600).alias(EXPIRY_HOUR))
+
+
+def _last_written(stored: DataFrame) -> DataFrame:
+    """Each snapshot once: a batch replayed in a later hour leaves its first rows where they are."""
+    key = ["job", "batch_id", "metric_key", "window_start"]
+    rest = [c for c in SNAPSHOT.names if c not in key]
+    last = stored.groupBy(*key).agg(F.max_by(F.struct(*rest), "written_at").alias("_row"))
+    return last.select(*key, "_row.*").select(*SNAPSHOT.names)
+
+
 def publish_metrics(rows: DataFrame, target: str) -> None:
-    """Write snapshot rows as their (job, batch_id) partitions, replacing any
-    earlier write of the same batch and leaving every other batch alone."""
-    write_partitioned(rows.select(*[f.name for f in SNAPSHOT.fields]), target, ["job", "batch_id"],
-                      replace_partitions=True)
+    """Add a batch's snapshot rows to the store at ``target``; publishing the
+    batch again replaces them and leaves every other batch alone."""
+    write_partitioned(_by_expiry(rows), target, PARTITIONS, replace_partitions=True)
+
 
+def read_snapshots(spark: SparkSession, target: str) -> DataFrame:
+    """All snapshots at ``target``, expired ones too (no rows before the first publish)."""
+    return _last_written(read_or_empty(spark, target, SNAPSHOT))
 
-def read_snapshots(spark, target: str) -> DataFrame:
-    """The snapshot table at ``target`` (no rows before the first publish)."""
-    return read_or_empty(spark, target, SNAPSHOT)
 
+def read_live_snapshots(spark: SparkSession, target: str, as_of: str | dt.datetime,
+                        longest_ttl_seconds: int = WINDOW_TTL_SECONDS) -> DataFrame:
+    """The snapshots at ``target`` that were written by ``as_of`` (UTC) and have not expired then.
 
-def expire_snapshots(spark, source: str, target: str, as_of: Instant) -> DataFrame:
+    Opens and lists only the hours in which they can expire; none may live
+    longer than ``longest_ttl_seconds``.
+    """
+    at = dt.datetime.fromisoformat(str(as_of))
+    seconds = int(at.replace(tzinfo=at.tzinfo or dt.timezone.utc).timestamp())
+    hours = range(seconds // 3600, (seconds + longest_ttl_seconds) // 3600 + 1)
+    folders = [f for f in (f"{target.rstrip('/')}/{EXPIRY_HOUR}={hour}" for hour in hours) if table_exists(spark, f)]
+    if not folders:
+        return spark.createDataFrame([], SNAPSHOT)
+    stored = spark.read.schema(SNAPSHOT).option("basePath", target).parquet(*folders)
+    return _last_written(stored.filter(_alive(as_of)))
+
+
+def expire_snapshots(spark: SparkSession, source: str, target: str, as_of: Instant) -> DataFrame:
     """Write the snapshots at ``source`` that outlive ``as_of`` as the store's new
     version at ``target``, and return it.
 
@@ -120,23 +155,27 @@ def expire_snapshots(spark, source: str, target: str, as_of: Instant) -> DataFra
     way loses nothing.
     """
     live = read_snapshots(spark, source).filter(F.col("expires_at") > instant(as_of))
-    write_partitioned(live, target, ["job", "batch_id"], "errorifexists")
+    write_partitioned(_by_expiry(live), target, PARTITIONS, "errorifexists")
     return read_snapshots(spark, target)
 
 
+def _alive(as_of: Instant) -> Column:
+    at = instant(as_of)
+    return (F.col("written_at") <= at) & (F.col("expires_at") > at)
+
+
 def current_metrics(snapshots: DataFrame, prefix: str, as_of: Instant) -> DataFrame:
     """The latest snapshot of every key under ``prefix`` (newest window, then
-    newest write, then highest batch) of those written by ``as_of``, served only
-    if it has not expired then; ``key`` is the metric key with the prefix stripped."""
-    at = instant(as_of)
-    under = snapshots.filter(F.col("metric_key").startswith(prefix) & (F.col("written_at") <= at))
+    newest write, then highest batch) of those written by ``as_of`` that have not
+    expired then; ``key`` is the metric key with the prefix stripped."""
+    under = snapshots.filter(F.col("metric_key").startswith(prefix) & _alive(as_of))
     latest = under.groupBy("metric_key").agg(
         F.max_by(
             F.struct("job", "batch_id", "value_json", "window_start", "written_at", "expires_at"),
             F.struct("window_start", "written_at", "batch_id", "job"),
         ).alias("s")
     )
-    return latest.filter(F.col("s.expires_at") > at).select(
+    return latest.select(
         F.expr(f"substring(metric_key, {len(prefix) + 1})").alias("key"),
         "metric_key",
         F.col("s.job").alias("job"),

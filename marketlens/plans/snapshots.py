@@ -65,7 +65,7 @@ def _served(spark: SparkSession, root: str, kind: str, *feeds: str) -> tuple[Dat
     """Snapshots of one kind as a reader finds them, and the serving instant."""
     target = new_run_dir(spark, "metric_snapshots")
     as_of = publish_all(spark, root, target, feeds, [kind], all_windows=False)
-    return snap.read_snapshots(spark, target), as_of
+    return snap.read_live_snapshots(spark, target, as_of), as_of
 
 
 def publish_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -156,6 +156,26 @@ def test_snapshots_expire_and_fall_back(spark, scratch_dir):
     assert snap.read_snapshots(spark, target).count() == 2
 
 
+def test_readers_open_only_hours_with_live_snapshots(spark, scratch_dir):
+    counts = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
+    target = os.path.join(scratch_dir, "snapshots")
+
+    for hour in range(6):
+        snap.publish_metrics(snap.snapshot_rows(counts, F.col("k"), ["n"], "job", hour, f"2024-01-01 0{hour}:30:00", 3600), target)
+    first = BASE.replace(tzinfo=dt.timezone.utc).timestamp() // 3600
+    live = snap.read_live_snapshots(spark, target, "2024-01-01 05:29:59")
+    assert {os.path.basename(os.path.dirname(os.path.dirname(os.path.dirname(f)))) for f in live.inputFiles()} == {
+        f"expires_hour={int(first) + hour}" for hour in (5, 6)}
+    assert {(r.batch_id, r.metric_key) for r in live.collect()} == {(4, "a"), (4, "b")}
+    assert snap.read_live_snapshots(spark, target, "2024-01-02 00:00:00").count() == 0
+    assert snap.read_live_snapshots(spark, os.path.join(scratch_dir, "none"), "2024-01-02 00:00:00").count() == 0
+    # A batch published again hours later counts once, in all reads.
+    for written_at in ("2024-01-01 05:40:00", "2024-01-01 06:10:00"):
+        snap.publish_metrics(snap.snapshot_rows(counts, F.col("k"), ["n"], "again", 0, written_at, 3600, F.lit(BASE)), target)
+    again = snap.read_snapshots(spark, target).filter("job = 'again'").collect()
+    assert sorted((r.metric_key, str(r.written_at)) for r in again) == [("a", "2024-01-01 06:10:00"), ("b", "2024-01-01 06:10:00")]
+
+
 def test_feed_stream_reads_one_named_file(spark, scratch_dir):
     frame(spark, "change_message", [change("transaction", 0, "c", {})]).write.parquet(
         os.path.join(scratch_dir, "t"))
