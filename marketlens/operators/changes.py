@@ -314,14 +314,13 @@ LOG_ROW_COLUMNS = (
 )
 
 
-def normalize_changes(changes: DataFrame, product: DataFrame, merchant: DataFrame) -> DataFrame:
-    """Map changes from any table to event-log rows.
+def log_rows(changes: DataFrame) -> DataFrame:
+    """Map changes from any table to event-log rows, still without names and categories.
 
     ``event_type`` is delete for deletes, transaction or transaction_item for
     order headers and lines, user_behavior otherwise; ``event_time`` is the
-    capture time; names and categories come from the catalogue (a left join,
-    so no change is lost); ``raw_data`` keeps the image as JSON text (the
-    message's own text when ``changes`` carries it, see ``parse_changes``).
+    capture time; ``raw_data`` keeps the image as JSON text (the message's
+    own text when ``changes`` carries it, see ``parse_changes``).
     """
     source_table = topic_table(F.col("topic"))
     is_line = source_table.isin(*ORDER_LINE_TOPICS)
@@ -334,7 +333,7 @@ def normalize_changes(changes: DataFrame, product: DataFrame, merchant: DataFram
     tx_amount = F.coalesce(decode_wire_decimal(image.getItem("total_amount")), F.lit(Decimal("0.00")))
     line_amount = (image.getItem("quantity").try_cast("int") * decode_wire_decimal(image.getItem("unit_price"))).try_cast(MONEY)
     deleted = F.col("op") == "d"
-    rows = changes.select(
+    return changes.select(
         "topic", "partition", "offset",
         F.when(is_line, "transaction_items").otherwise(source_table).alias("source_table"),
         "op",
@@ -347,6 +346,11 @@ def normalize_changes(changes: DataFrame, product: DataFrame, merchant: DataFram
         (F.col("raw_data") if "raw_data" in changes.columns else F.to_json(image)).alias("raw_data"),
         image.getItem("session_id").alias("session_id"),
     ).withColumn("event_date", F.to_date("event_time"))
+
+
+def normalize_changes(changes: DataFrame, product: DataFrame, merchant: DataFrame) -> DataFrame:
+    """``log_rows`` with names and categories from the catalogue (a left join, so no change is lost)."""
+    rows = log_rows(changes)
     products = product.select("product_id", F.col("name").alias("product_name"), "category")
     names = merchant.select("customer_id", F.col("name").alias("customer_name"))
     joined = lookup(lookup(rows, products, "product_id", TRANSPORT_KEY), names, "customer_id", TRANSPORT_KEY)

@@ -204,9 +204,10 @@ def _micros(col: Column) -> Column:
     return F.unix_micros(col)
 
 
-def sessionize_events(log: DataFrame, gap_minutes: int = 30, chunks: int | None = None) -> DataFrame:
+def sessionize_events(log: DataFrame, gap_minutes: int = 30, chunks: int | None = None, keep_events: bool = False) -> DataFrame:
     """Split each customer's events into sessions at gaps longer than
     ``gap_minutes`` (a gap of exactly ``gap_minutes`` stays in the session).
+    ``keep_events`` adds ``events``: each session's events with their times and ids.
 
     A customer may hold a large share of all events, so its events are never
     ordered in one task. Rows are cut into even, contiguous chunks of
@@ -251,6 +252,8 @@ def sessionize_events(log: DataFrame, gap_minutes: int = 30, chunks: int | None
     )
     start = F.timestamp_micros(F.col("_first._us"))
     end = F.timestamp_micros(F.col("_last._us"))
+    events = F.flatten(F.transform("_parts", lambda p: p["_events"]))
+    kept = F.transform(events, lambda e: F.struct(F.timestamp_micros(e["_us"]).alias("timestamp"), e["id"].alias("id"), e["event_type"].alias("event_type")))
     return sessions.select(
         F.concat_ws("_", F.col("customer_id").cast("string"), F.unix_seconds(start).cast("string"))
         .alias("session_id"),
@@ -258,12 +261,13 @@ def sessionize_events(log: DataFrame, gap_minutes: int = 30, chunks: int | None
         start.alias("start_time"),
         end.alias("end_time"),
         ((F.col("_last._us") - F.col("_first._us")) / 1_000_000).cast("bigint").alias("duration_seconds"),
-        F.transform(F.flatten(F.transform("_parts", lambda p: p["_events"])), lambda e: e["event_type"]).alias("pages"),
+        F.transform(events, lambda e: e["event_type"]).alias("pages"),
         F.when(F.col("_has_tx") == 1, "conversion")
         .when(F.col("_has_cart") == 1, "cart_abandonment")
         .otherwise("bounce")
         .alias("outcome"),
         F.col("event_count").cast("bigint"),
+        *([kept.alias("events")] if keep_events else []),
     )
 
 
