@@ -11,6 +11,22 @@ from marketlens.functions.money import TOTAL
 from marketlens.operators.sales import COMPLETED
 from marketlens.session import shared_dir
 
+#: Order lines that one task pairs with each other.
+ROWS_PER_TASK = 250_000
+
+
+def order_baskets(purchase: DataFrame, detail: DataFrame) -> DataFrame:
+    """Each product of each completed order once: ``transaction_id`` and ``product_id``.
+
+    An order's products are in one partition. There are as many partitions as the
+    number of lines asks for, so the memory of a task that forms pairs doesn't
+    grow with the tables.
+    """
+    completed = purchase.filter(F.col("status") == COMPLETED).select("transaction_id")
+    lines = detail.filter(F.col("product_id").isNotNull()).select("transaction_id", "product_id")
+    parts = max(detail.sparkSession.sparkContext.defaultParallelism, math.ceil(lines.count() / ROWS_PER_TASK))
+    return lines.join(completed, "transaction_id", "left_semi").repartition(parts, "transaction_id").distinct()
+
 
 def products_bought_together(purchase: DataFrame, detail: DataFrame) -> DataFrame:
     """Pairs of products that share a completed order, with their lift.
@@ -20,11 +36,7 @@ def products_bought_together(purchase: DataFrame, detail: DataFrame) -> DataFram
     independently of each other. Pairs are formed within an order only, and
     counted before they are shuffled.
     """
-    completed = purchase.filter(F.col("status") == COMPLETED).select("transaction_id")
-    baskets = (
-        detail.filter(F.col("product_id").isNotNull()).select("transaction_id", "product_id")
-        .join(completed, "transaction_id", "left_semi").distinct()
-    )
+    baskets = order_baskets(purchase, detail)
     pairs = (
         baskets.withColumnRenamed("product_id", "product_a")
         .join(baskets.withColumnRenamed("product_id", "product_b"), "transaction_id")

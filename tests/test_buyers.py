@@ -42,6 +42,15 @@ def test_lift_counts_an_order_once_per_product(spark):
     assert rows == [(10, 20, 1, 2, 2, 1 * 3 / (2 * 2))]
 
 
+def test_more_order_lines_are_paired_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(ops, "ROWS_PER_TASK", 10)
+    orders = frame(spark, "purchase", [{"transaction_id": t, "status": "completed"} for t in range(100)])
+    detail = frame(spark, "purchase_detail", [{"transaction_detail_id": n, "transaction_id": n // 3, "product_id": n % 3} for n in range(300)])
+    assert ops.order_baskets(orders, detail).rdd.getNumPartitions() == 30
+    rows = sorted(tuple(r) for r in ops.products_bought_together(orders, detail).collect())
+    assert rows == [(a, b, 100, 100, 100, 1.0) for a, b in ((0, 1), (0, 2), (1, 2))]
+
+
 def _orders(spark, amounts: dict[int, list[str]]):
     from decimal import Decimal
 
