@@ -126,7 +126,8 @@ def similar_documents(
     signed = rare_shingles(texts, shingle_ranks(texts, words), words, percent).checkpoint()
     known = signed.where("set_key is not null and id is not null")
     classes = known.groupBy("set_key").agg(F.min("id").alias("first_id"))
-    sets = known.join(classes.withColumnRenamed("first_id", "id"), ["set_key", "id"], "left_semi")
+    # Read several times below: stored once, the lists of shingles are not shuffled again each time.
+    sets = known.join(classes.withColumnRenamed("first_id", "id"), ["set_key", "id"], "left_semi").select("id", "n", "rare", "scan").checkpoint()
     if percent <= 50:
         # Sets can then be linked by a single n-gram, which makes no pair.
         boundary = 0

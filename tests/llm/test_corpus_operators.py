@@ -86,6 +86,14 @@ def test_joined_ngrams_equal_all_pairs(spark, boundary):
         assert [(r.n_shingles, r.component_id) for r in rows] == [(len(s), c) for s, c in zip(sets, component, strict=True)]
 
 
+def test_lists_of_ngrams_are_shuffled_once(spark, monkeypatch):
+    used, join_keys = [], ngram_join.join_keys
+    monkeypatch.setattr(ngram_join, "join_keys", lambda sets, *args: used.append(sets) or join_keys(sets, *args))
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (3, "g")], "doc_id long, text string")
+    assert sorted(tuple(r) for r in ngram_join.similar_documents(docs).collect()) == [(1, 2, 1), (2, 2, 1), (3, 1, 3)]
+    assert "Exchange" not in used[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 50), (70, 70), (None, 1)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
